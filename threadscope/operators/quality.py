@@ -22,11 +22,17 @@ def removed_content_by_community(comments: DataFrame) -> DataFrame:
 
 
 def score_changes_on_recrawl(comments: DataFrame) -> DataFrame:
-    """(name, versions, first_score, last_score, change) for names crawled at least twice."""
+    """(name, versions, first_score, last_score, change) for names crawled at least twice.
+
+    Rows of one crawl are copies; should copies disagree on a missing
+    score, the copy that has one is taken.
+    """
+    first_key = F.struct(F.col("retrieved_on"), F.col("score").isNull())
+    last_key = F.struct(F.col("retrieved_on"), F.col("score").isNotNull())
     per = (comments.groupBy("name")
            .agg(F.countDistinct("retrieved_on").cast("int").alias("versions"),
-                F.min_by("score", "retrieved_on").alias("first_score"),
-                F.max_by("score", "retrieved_on").alias("last_score")))
+                F.min_by("score", first_key).alias("first_score"),
+                F.max_by("score", last_key).alias("last_score")))
     return (per.where(F.col("versions") >= 2)
             .withColumn("change", F.col("last_score") - F.col("first_score")))
 
