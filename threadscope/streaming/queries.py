@@ -1 +1,60 @@
-"""Streaming queries (filled in below)."""
+"""Streaming queries over a folder of forum tables.
+
+Each function streams a table of the folder (its Parquet files become
+micro-batches), runs the streaming job until it has caught up, and
+returns the job's result table. Outputs and checkpoints go to a fresh
+workspace beside the session's checkpoint folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from threadscope.session import workspace
+from threadscope.sources import tables
+from threadscope.streaming import jobs
+from threadscope.streaming.engine import exact_glob, table_stream
+
+
+def _stream(spark: SparkSession, base: str, table: str) -> DataFrame:
+    schema = tables.read_table(spark, base, table).schema
+    return table_stream(spark, exact_glob(base, table), schema)
+
+
+def streaming_hourly_mean_score(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.hourly_mean_score(_stream(spark, base, "forum_comments"),
+                                  workspace(spark, "streaming_hourly_mean_score"))
+
+
+def streaming_keyword_comments(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.keyword_comments(_stream(spark, base, "forum_comments"),
+                                 workspace(spark, "streaming_keyword_comments"))
+
+
+def streaming_author_affinity(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.author_affinity(_stream(spark, base, "forum_comments"),
+                                _stream(spark, base, "forum_submissions"),
+                                workspace(spark, "streaming_author_affinity"))
+
+
+def streaming_year_archive(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.year_archive(_stream(spark, base, "dump_lines"), workspace(spark, "streaming_year_archive"))
+
+
+def streaming_latest_comment_versions(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.latest_comment_versions(_stream(spark, base, "forum_comments"),
+                                        workspace(spark, "streaming_latest_comment_versions"))
+
+
+def streaming_hourly_post_counts(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.hourly_post_counts(_stream(spark, base, "forum_comments"),
+                                   workspace(spark, "streaming_hourly_post_counts"))
+
+
+def streaming_dump_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.dump_ingest(_stream(spark, base, "dump_lines"), workspace(spark, "streaming_dump_ingest"))
+
+
+def streaming_keyword_reply_distance(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.keyword_reply_distance(_stream(spark, base, "forum_comments"),
+                                       workspace(spark, "streaming_keyword_reply_distance"))
