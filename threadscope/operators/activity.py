@@ -124,8 +124,8 @@ def top_communities(posts: DataFrame, k: int = 100) -> DataFrame:
     """The k communities with the most distinct real authors, ranked from 1.
 
     Ties go to more posts, then to the community first in code-point
-    order. `orderBy().limit(k)` runs as a per-partition top-k merged on
-    the driver side of the plan, so only k rows per partition move.
+    order. `orderBy().limit(k)` runs as a top-k in every partition and
+    one merge of at most k rows per partition, never a full sort.
     """
     real_author = F.when(F.col("author") != F.lit(DELETED), F.col("author"))
     per = (posts.where(F.col("community").isNotNull())
