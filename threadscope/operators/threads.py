@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.columns import safe_ratio, utc_year
@@ -278,8 +278,11 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
     )
 
 
-def chain_depth(resolved: DataFrame) -> 'F.Column':
-    """Names on the chain from a comment up to the last name in the table; null for cycles."""
+def chain_depth() -> Column:
+    """Over `resolve_chains` output: names on the chain up to the last one in the table.
+
+    Null for chains that never end.
+    """
     return (F.col("hops") + F.when(F.col("in_table"), 1).otherwise(0)).cast("int")
 
 
@@ -291,7 +294,7 @@ def comment_roots(edges: DataFrame) -> DataFrame:
 def true_reply_depth(edges: DataFrame, seeds: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """(seed, depth, capped): hops up until the chain leaves the table, capped past `max_depth`."""
     resolved = resolve_chains(edges)
-    depth = chain_depth(resolved)
+    depth = chain_depth()
     ok = depth.isNotNull() & (depth <= max_depth)
     return (seeds.select(F.col("name").alias("seed"))
             .join(resolved.withColumnRenamed("name", "seed"), "seed")
@@ -303,7 +306,7 @@ def thread_depths(comments: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Da
     nodes = checkpoint(comments.groupBy("name").agg(F.min("parent_id").alias("parent_id"),
                                                     F.min("link_id").alias("link_id")))
     resolved = resolve_chains(nodes.select("name", "parent_id"))
-    depth = chain_depth(resolved)
+    depth = chain_depth()
     ok = depth.isNotNull() & (depth <= max_depth)
     per = nodes.select("name", "link_id").join(
         resolved.select("name", F.when(ok, depth).alias("depth")), "name")

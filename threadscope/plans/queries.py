@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.functions.keywords import DEFAULT_WORDS
 from threadscope.operators import activity, affinity, approx, quality, recommender, threads
 from threadscope.plans import jobs
 from threadscope.session import checkpoint, workspace
