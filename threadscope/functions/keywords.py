@@ -55,8 +55,9 @@ def body_matches(body: str | Column, words: Iterable[str] = DEFAULT_WORDS,
     Null bodies never match; the result is never null.
     """
     body = F.col(body) if isinstance(body, str) else body
-    lowered = F.lower(body)
-    cond = contains_any(lowered, words)
+    cond = contains_any(F.lower(body), words)
     if single_line_only:
-        cond = cond & is_single_line(lowered)
+        # Lower-casing never adds or removes a line break, so the cheap
+        # line test runs first, on the raw text, and short-circuits.
+        cond = is_single_line(body) & cond
     return F.coalesce(cond, F.lit(False))

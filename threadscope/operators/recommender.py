@@ -21,18 +21,22 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadscope.operators.affinity import (
     author_ids, community_ids, dense_index, encode_ratings, merged_ratings,
 )
-from threadscope.session import checkpoint
 
 # A ranking table smaller than this many rows is broadcast to the
 # requests; above it the join shuffles on (order, position) instead.
 BROADCAST_RANK_ROWS = 2_000_000
+# Up to this many positions per order are taken with a distributed
+# top-k (`orderBy().limit()`); more are numbered with `dense_index`.
+TOP_K_POSITIONS = 100_000
+_LEVEL = StorageLevel.MEMORY_AND_DISK
 
 
 @dataclass
@@ -56,11 +60,17 @@ def train_recommender(ratings: DataFrame, rank: int = 1, max_iter: int = 5, reg:
 
 def build_recommender(posts: DataFrame, rank: int = 1, max_iter: int = 5, reg: float = 0.01,
                       seed: int = 42) -> RecommenderBundle:
-    """Ratings from posts, then dictionaries, encoding and training."""
-    ratings = checkpoint(merged_ratings(posts.select("name", "author", "community")))
-    authors = checkpoint(author_ids(ratings))
-    communities = checkpoint(community_ids(ratings))
-    encoded = checkpoint(encode_ratings(ratings, authors, communities))
+    """Ratings from posts, then dictionaries, encoding and training.
+
+    Intermediate tables are persisted, not checkpointed: each is used a
+    few times and all are deterministic (the id layout is frozen by a
+    checkpoint inside `dense_index`), so a lost block is recomputed
+    from a short lineage with the same values.
+    """
+    ratings = merged_ratings(posts.select("name", "author", "community")).persist(_LEVEL)
+    authors = author_ids(ratings).persist(_LEVEL)
+    communities = community_ids(ratings).persist(_LEVEL)
+    encoded = encode_ratings(ratings, authors, communities).persist(_LEVEL)
     model = train_recommender(encoded, rank, max_iter, reg, seed)
     return RecommenderBundle(model, authors, communities)
 
@@ -128,14 +138,25 @@ def _factor(df: DataFrame, id_col: str, out: str) -> DataFrame:
     return df.select(F.col("id").alias(id_col), F.col("features")[0].cast("double").alias(out))
 
 
-def _rank_one_orders(bundle: RecommenderBundle) -> DataFrame:
-    """(desc, pos, community_id, v): both global community orders, numbered from 0."""
+def _rank_one_orders(bundle: RecommenderBundle, positions: int) -> DataFrame:
+    """(desc, pos, community_id, v): the first `positions` of both community orders.
+
+    A small prefix is a distributed top-k: each partition keeps its best
+    `positions` rows and only those are merged and numbered. A long one
+    is numbered across partitions with `dense_index`.
+    """
     items = _factor(bundle.model.itemFactors, "community_id", "v")
-    down = dense_index(items, [F.col("v").desc(), F.col("community_id").asc()], "pos") \
-        .withColumn("desc", F.lit(True))
-    up = dense_index(items, [F.col("v").asc(), F.col("community_id").asc()], "pos") \
-        .withColumn("desc", F.lit(False))
-    return down.unionByName(up)
+    out = None
+    for desc in (True, False):
+        order = [F.col("v").desc() if desc else F.col("v").asc(), F.col("community_id").asc()]
+        if positions <= TOP_K_POSITIONS:
+            top = items.orderBy(*order).limit(positions)
+            ranked = top.withColumn("pos", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+        else:
+            ranked = dense_index(items, order, "pos").where(F.col("pos") < positions)
+        ranked = ranked.withColumn("desc", F.lit(desc))
+        out = ranked if out is None else out.unionByName(ranked)
+    return out
 
 
 def recommend(bundle: RecommenderBundle, requests: DataFrame) -> DataFrame:
@@ -156,9 +177,9 @@ def recommend(bundle: RecommenderBundle, requests: DataFrame) -> DataFrame:
     n_items = bundle.model.itemFactors.count()
     wanted = valid.select(*keys, "author", "author_id", "u",
                           F.least(F.col("n").cast("long"), F.lit(n_items)).alias("take"))
-    wanted = checkpoint(wanted)
+    wanted = wanted.persist(_LEVEL)
     max_take = wanted.agg(F.max("take")).first()[0] or 0
-    orders = _rank_one_orders(bundle).where(F.col("pos") < max_take)
+    orders = _rank_one_orders(bundle, int(max_take))
     if 2 * max_take <= BROADCAST_RANK_ROWS:
         orders = F.broadcast(orders)
     slots = wanted.select(*keys, "author", "u", (F.col("u") >= 0).alias("desc"),
@@ -196,7 +217,7 @@ def factor_neighbours(bundle: RecommenderBundle, k: int = 10) -> DataFrame:
     every pair of communities.
     """
     items = _factor(bundle.model.itemFactors, "community_id", "v")
-    ordered = checkpoint(dense_index(items, [F.col("v").asc(), F.col("community_id").asc()], "pos"))
+    ordered = dense_index(items, [F.col("v").asc(), F.col("community_id").asc()], "pos").persist(_LEVEL)
     named = ordered.join(bundle.community_ids, "community_id").select("pos", "v", "community")
     offsets = [o for o in range(-k, k + 1) if o != 0]
     near = named.select("pos", "v", "community",
@@ -205,7 +226,6 @@ def factor_neighbours(bundle: RecommenderBundle, k: int = 10) -> DataFrame:
                          F.col("community").alias("similar"))
     pairs = (near.join(other, near["pos"] + near["off"] == other["o_pos"])
              .select("community", "similar", F.abs(F.col("v") - F.col("o_v")).alias("distance")))
-    from pyspark.sql import Window
     w = Window.partitionBy("community").orderBy(F.col("distance").asc(), F.col("similar").asc())
     return (pairs.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k).select("community", "rank", "similar", "distance"))
@@ -220,13 +240,13 @@ def holdout_error(posts: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     or community never occurs in training cannot be scored and are
     counted apart as `unscored`.
     """
-    ratings = checkpoint(merged_ratings(posts.select("name", "author", "community")))
-    authors = checkpoint(author_ids(ratings))
-    communities = checkpoint(community_ids(ratings))
+    ratings = merged_ratings(posts.select("name", "author", "community")).persist(_LEVEL)
+    authors = author_ids(ratings).persist(_LEVEL)
+    communities = community_ids(ratings).persist(_LEVEL)
     encoded = encode_ratings(ratings, authors, communities)
     bucket = F.pmod(F.xxhash64("author_id", "community_id", F.lit(seed)), F.lit(10_000))
-    tagged = checkpoint(encoded.withColumn(
-        "split", F.when(bucket < F.lit(int(test_fraction * 10_000)), "test").otherwise("train")))
+    tagged = encoded.withColumn(
+        "split", F.when(bucket < F.lit(int(test_fraction * 10_000)), "test").otherwise("train")).persist(_LEVEL)
     model = train_recommender(tagged.where(F.col("split") == "train"), rank, max_iter, reg, seed)
     model.setColdStartStrategy("nan")
     scored = model.transform(tagged.select("author_id", "community_id",
