@@ -342,24 +342,28 @@ def reply_cycles(edges: DataFrame) -> DataFrame:
     """(name, cycle_size) for every name that lies on a reply cycle.
 
     Names whose chain never ends are found by `resolve_chains`; on that
-    small remainder, pointer jumping for at least as many steps as it
-    has names lands every pointer on a cycle, so the pointer targets are
-    exactly the cycle members. Doubling again with a running minimum
-    labels each cycle by its smallest name, and cycle_size counts names
-    per label.
+    small remainder, pointer doubling runs until the set of pointer
+    targets stops shrinking, which leaves exactly the cycle members.
+    Doubling again with a running minimum labels each cycle by its
+    smallest name, and cycle_size counts names per label.
     """
     resolved = resolve_chains(edges)
     stuck = checkpoint(edges.join(resolved.where(F.col("root").isNull()).select("name"), "name"))
-    n = stuck.count()
-    if n == 0:
+    if stuck.isEmpty():
         return stuck.select("name", F.lit(None).cast("int").alias("cycle_size")).limit(0)
-    # Jump pointers 2^k >= n steps: every target is then on a cycle.
+    # The stuck names are closed under "parent of", so the targets of
+    # doubled pointers form a shrinking chain of sets. Once a round no
+    # longer shrinks it, the pointers map that set onto itself, which only
+    # cycle members allow: the targets are then exactly the cycle members.
     state = stuck.select("name", F.col("parent_id").alias("ptr"))
-    steps = 1
-    while steps < n:
+    targets = state.select("ptr").distinct().count()
+    while True:
         t = state.select(F.col("name").alias("ptr"), F.col("ptr").alias("t_ptr"))
         state = checkpoint(state.join(t, "ptr").select("name", F.col("t_ptr").alias("ptr")))
-        steps *= 2
+        now = state.select("ptr").distinct().count()
+        if now == targets:
+            break
+        targets = now
     members = checkpoint(state.select(F.col("ptr").alias("name")).distinct()
                          .join(stuck, "name").select("name", F.col("parent_id").alias("ptr")))
     m = members.count()
