@@ -104,3 +104,15 @@ def test_roots_and_cycles_match_brute_force(spark, seed):
     assert roots == brute_roots(parent)
     cycles = {r["name"]: r["cycle_size"] for r in threads.reply_cycles(edges).collect()}
     assert cycles == brute_cycles(parent)
+
+
+@pytest.mark.parametrize("seed", [6])
+def test_hop_by_hop_walk_agrees_with_doubling(spark, seed):
+    rng = random.Random(seed)
+    parent, seeds = random_forest(rng, 40)
+    edges = spark.createDataFrame(list(parent.items()), "name string, parent_id string")
+    seed_df = edges.where(edges.name.isin(seeds))
+    for stop in (True, False):
+        hops = {r["seed"]: r["depth"] for r in threads.walk_by_hops(edges, seed_df, 6, stop).collect()}
+        doubled = {r["seed"]: r["depth"] for r in threads.ancestor_walk(edges, seed_df, 6, stop).collect()}
+        assert hops == doubled == brute_walk(parent, seeds, 6, stop)

@@ -132,6 +132,10 @@ def test_affinity_cases(spark):
     ratings = {(r["author"], r["community"]): r["rating"] for r in affinity.merged_ratings(posts).collect()}
     assert ratings == {("u1", "s1"): 4, ("u1", "s2"): 1, ("u3", "s2"): 2, ("u2", "s2"): 2, ("u2", "s1"): 0,
                        (None, "s1"): 3}
+    per_source = affinity.author_affinity(posts)
+    merged = affinity.merge_affinity(per_source.where("source = 'comments'"),
+                                     per_source.where("source = 'submissions'"))
+    assert {(r["author"], r["community"]): r["rating"] for r in merged.collect()} == ratings
     authors = {r["author"]: r["author_id"] for r in affinity.author_ids(posts).collect()}
     communities = {r["community"]: r["community_id"] for r in affinity.community_ids(posts).collect()}
     assert authors == {"u1": 0, "u2": 1, "u3": 2} and communities == {"s1": 0, "s2": 1}

@@ -45,6 +45,17 @@ def merged_ratings(posts: DataFrame) -> DataFrame:
             .agg(F.sum(activity_weight("name")).cast("bigint").alias("rating")))
 
 
+def merge_affinity(comment_affinity: DataFrame, submission_affinity: DataFrame) -> DataFrame:
+    """(author, community, rating) from two per-table rating tables, a missing side as 0.
+
+    Equal to a null-safe full outer join with the sides added, as one
+    union and one aggregate.
+    """
+    cols = ["author", "community", "rating"]
+    both = comment_affinity.select(cols).unionByName(submission_affinity.select(cols))
+    return both.groupBy("author", "community").agg(F.sum("rating").cast("bigint").alias("rating"))
+
+
 def known_ratings(ratings: DataFrame) -> DataFrame:
     """The ratings whose author and community are both known."""
     return ratings.where(F.col("author").isNotNull() & F.col("community").isNotNull())
@@ -139,6 +150,11 @@ def report_text(recs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return recs.groupBy(*group).agg(lines.alias("_lines")).select(*group, report.alias("report"))
 
 
+def recommendation_report(recs: DataFrame) -> DataFrame:
+    """(author, report): one report per author from (author, rank, community) rows."""
+    return report_text(recs, ["author"])
+
+
 def lookup_authors(requests: DataFrame, authors: DataFrame) -> DataFrame:
     """(request_id, author, author_id, status) for every request.
 

@@ -184,11 +184,16 @@ def recommend(bundle: RecommenderBundle, requests: DataFrame) -> DataFrame:
         orders = F.broadcast(orders)
     slots = wanted.select(*keys, "author", "u", (F.col("u") >= 0).alias("desc"),
                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("take") - 1)).alias("pos"))
-    recs = slots.join(orders, ["desc", "pos"]).join(bundle.community_ids, "community_id")
+    recs = decode_communities(slots.join(orders, ["desc", "pos"]), bundle.community_ids)
     return recs.select(*keys, "author", F.col("pos").cast("int").alias("rank"), "community",
                        (F.col("u") * F.col("v")).alias("score"))
 
 
+def decode_communities(recs: DataFrame, community_ids: DataFrame) -> DataFrame:
+    """Replace community ids in recommendation rows by names, keeping rank and score."""
+    return recs.join(community_ids, "community_id")
+
+
 def _recommend_general(bundle: RecommenderBundle, valid: DataFrame, keys: list[str]) -> DataFrame:
     """Top-n by the model's own batch top-k, for ranks above 1."""
     max_n = valid.agg(F.max("n")).first()[0] or 0
@@ -198,7 +203,7 @@ def _recommend_general(bundle: RecommenderBundle, valid: DataFrame, keys: list[s
         "author_id", "rank", F.col("r.community_id").alias("community_id"),
         F.col("r.rating").cast("double").alias("score"))
     return (valid.join(flat, "author_id").where(F.col("rank") < F.col("n"))
-            .join(bundle.community_ids, "community_id")
+            .transform(lambda df: decode_communities(df, bundle.community_ids))
             .select(*keys, "author", F.col("rank").cast("int").alias("rank"), "community", "score"))
 
 

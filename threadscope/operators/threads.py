@@ -163,6 +163,65 @@ def ancestor_walk(edges: DataFrame, seeds: DataFrame, max_depth: int = DEFAULT_M
             .select("seed", F.col("stop").alias("depth"), F.col("stop").isNull().alias("capped")))
 
 
+# --- The walk one hop per round -----------------------------------------------------------
+# The same walk written as its per-round steps. It needs one round per
+# hop instead of about log2(max_depth), so `ancestor_walk` uses doubling;
+# this form states the rule directly and serves to cross-check it.
+
+
+def parent_hop(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Move every walker (seed, name, parent_id) to its parent, if that is a name.
+
+    Walkers meeting in one node stay separate rows.
+    """
+    return (frontier.where(F.col("parent_id").isNotNull())
+            .select("seed", F.col("parent_id").alias("name"))
+            .join(edges, "name")
+            .select("seed", "name", "parent_id"))
+
+
+def drop_visited(frontier: DataFrame, visited: DataFrame) -> DataFrame:
+    """Walkers whose node no earlier round reached."""
+    return frontier.join(visited, "name", "left_anti")
+
+
+def extend_visited(visited: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The visited names plus those reached this round, once each."""
+    return visited.unionByName(frontier.select("name")).distinct()
+
+
+def walk_by_hops(edges: DataFrame, seeds: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
+                 stop_at_visited: bool = True) -> DataFrame:
+    """(seed, depth, capped), moving every walker one hop per round.
+
+    A walker that cannot move in round d stops with distance d. Each
+    round's walkers and visited set are checkpointed.
+    """
+    walkers = checkpoint(seeds.select(F.col("name").alias("seed"), "name", "parent_id"))
+    visited = checkpoint(seeds.select("name").distinct())
+    stops = []
+    for d in range(1, max_depth + 1):
+        moved = parent_hop(walkers, edges)
+        if stop_at_visited:
+            moved = drop_visited(moved, visited)
+        moved = checkpoint(moved)
+        stopped = walkers.select("seed").join(moved.select("seed"), "seed", "left_anti")
+        stops.append(checkpoint(stopped.withColumn("depth", F.lit(d))))
+        if moved.isEmpty():
+            walkers = moved
+            break
+        if stop_at_visited:
+            visited = checkpoint(extend_visited(visited, moved))
+        walkers = moved
+    result = seeds.select(F.col("name").alias("seed"))
+    done = stops[0]
+    for s in stops[1:]:
+        done = done.unionByName(s)
+    return (result.join(done, "seed", "left")
+            .select("seed", F.col("depth").cast("int").alias("depth"),
+                    F.col("depth").isNull().alias("capped")))
+
+
 def depth_histogram(walks: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """(depth, n): seeds stopping in each round, zero-filled from 1 to the last round.
 
