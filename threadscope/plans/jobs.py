@@ -81,6 +81,44 @@ def recommendation_job(posts: DataFrame, requests: DataFrame, model_path: str, o
     return posts.sparkSession.read.parquet(output)
 
 
+# --- Current tables kept by upsert -------------------------------------------------------
+
+
+def _commits(spark: SparkSession, state: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(os.path.join(state, "commits"))
+    except Exception:
+        return None
+
+
+def current_table(spark: SparkSession, state: str) -> DataFrame | None:
+    """The newest committed version of a current table, or None before the first commit."""
+    commits = _commits(spark, state)
+    if commits is None:
+        return None
+    last = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+    return spark.read.parquet(os.path.join(state, "versions", last["version"]))
+
+
+def upsert_latest(batch: DataFrame, state: str, key: str = "name", order: str = "retrieved_on") -> DataFrame:
+    """Upsert a batch into the current table under `state`: one row per key, greatest `order`.
+
+    Each call writes a new version and then appends the commit row that
+    makes it current, so a stopped call leaves the previous version in
+    place. Rows equal in key and order are copies, so applying the same
+    batch again, in any split or order, gives the same table.
+    """
+    spark = batch.sparkSession
+    current = current_table(spark, state)
+    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
+    version = f"v-{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+    activity.latest_versions(rows, key, order).write.parquet(os.path.join(state, "versions", version))
+    spark.createDataFrame([(version, _dt.datetime.now(_dt.timezone.utc).isoformat())],
+                          "version string, committed_at string") \
+        .write.mode("append").parquet(os.path.join(state, "commits"))
+    return spark.read.parquet(os.path.join(state, "versions", version))
+
+
 # --- Monthly dump loading ----------------------------------------------------------------
 
 

@@ -141,11 +141,13 @@ def approx_top_communities(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_comment_versions(spark: SparkSession, base: str) -> DataFrame:
-    return activity.latest_versions(tables.comments(spark, base))
+    """Upsert the crawled comments into a current-comments table and return it."""
+    return jobs.upsert_latest(tables.comments(spark, base), workspace(spark, "current_comments"))
 
 
 def latest_submission_versions(spark: SparkSession, base: str) -> DataFrame:
-    return activity.latest_versions(tables.submissions(spark, base))
+    """Upsert the crawled submissions into a current-submissions table and return it."""
+    return jobs.upsert_latest(tables.submissions(spark, base), workspace(spark, "current_submissions"))
 
 
 def removed_content_by_community(spark: SparkSession, base: str) -> DataFrame:
