@@ -171,3 +171,26 @@ def late_arrivals(comments: DataFrame, lag: int = 7_776_000) -> DataFrame:
     return (comments.groupBy(utc_year("created_utc").alias("year"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late"))
             .withColumn("late_share", safe_ratio("late", "rows")))
+
+
+def thread_lifetimes(comments: DataFrame, submissions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long threads stay alive: comment timing per thread, from the latest versions.
+
+    (link_id, submission_utc, comments, first_comment_utc, last_comment_utc,
+    median_delay): comments are distinct names; delays are seconds from
+    the submission's creation to each comment's, and the median is
+    estimated with a bounded-memory quantile summary, so a very large
+    thread needs no sort. submission_utc and median_delay are null when
+    the submission is not in the crawl.
+    """
+    latest = latest_versions(comments.select("name", "link_id", "created_utc", "retrieved_on"))
+    subs = (latest_versions(submissions.select("name", "created_utc", "retrieved_on"))
+            .select(F.col("name").alias("link_id"), F.col("created_utc").alias("submission_utc")))
+    timed = latest.join(subs, "link_id", "left")
+    delay = F.col("created_utc") - F.col("submission_utc")
+    return (timed.groupBy("link_id")
+            .agg(F.first("submission_utc", ignorenulls=True).alias("submission_utc"),
+                 F.count(F.lit(1)).alias("comments"),
+                 F.min("created_utc").alias("first_comment_utc"),
+                 F.max("created_utc").alias("last_comment_utc"),
+                 F.percentile_approx(delay, 0.5, accuracy).alias("median_delay")))

@@ -114,6 +114,12 @@ def posts_in_years(spark: SparkSession, base: str, years=(2006,)) -> DataFrame:
     return activity.posts_in_years(tables.submissions(spark, base), years)
 
 
+def thread_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    """Per thread: submission time, comments, first and last comment, median comment delay."""
+    return activity.thread_lifetimes(tables.comments(spark, base, ["name", "link_id", "created_utc", "retrieved_on"]),
+                                     tables.submissions(spark, base, ["name", "created_utc", "retrieved_on"]))
+
+
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return activity.late_arrivals(tables.comments(spark, base, ["created_utc", "retrieved_on"]))
 
