@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from threadscope.operators import threads
 
@@ -116,3 +117,17 @@ def test_hop_by_hop_walk_agrees_with_doubling(spark, seed):
         hops = {r["seed"]: r["depth"] for r in threads.walk_by_hops(edges, seed_df, 6, stop).collect()}
         doubled = {r["seed"]: r["depth"] for r in threads.ancestor_walk(edges, seed_df, 6, stop).collect()}
         assert hops == doubled == brute_walk(parent, seeds, 6, stop)
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_keyword_walk_with_threads_crossing(spark, seed):
+    """Threads are assigned at random, so many parents sit in another thread."""
+    rng = random.Random(seed)
+    parent, seeds = random_forest(rng, 50)
+    rows = [(name, p, f"t3_{rng.randrange(6)}", "a nazi here" if name in seeds else "plain")
+            for name, p in parent.items()]
+    comments = spark.createDataFrame(rows, "name string, parent_id string, link_id string, body string") \
+        .withColumn("community", F.lit("c")).withColumn("created_utc", F.lit(0).cast("long"))
+    _, walks = threads.keyword_walks(comments, ["nazi"], 100)
+    got = {r["seed"]: r["depth"] for r in walks.collect()}
+    assert got == brute_walk(parent, seeds, 100)

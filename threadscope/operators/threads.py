@@ -58,7 +58,7 @@ def comment_nodes(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS,
     words = list(words)
     aggs = [F.min("parent_id").alias("parent_id"),
             F.bool_or(body_matches("body", words, single_line_only)).alias("is_seed")]
-    for extra in ("community", "created_utc"):
+    for extra in ("link_id", "community", "created_utc"):
         if extra in comments.columns:
             aggs.append(F.min(extra).alias(extra))
     return comments.groupBy("name").agg(*aggs)
@@ -257,18 +257,45 @@ def mean_depth(histogram: DataFrame) -> DataFrame:
     return histogram.agg(safe_ratio(F.sum(F.col("depth") * F.col("n")), F.sum("n")).alias("avg_depth"))
 
 
+def seed_scope(nodes: DataFrame) -> DataFrame:
+    """The nodes of every thread a keyword walk can enter: usually far fewer than all.
+
+    `nodes` has (name, parent_id, link_id, is_seed). A walk climbs parent
+    links, which stay inside a thread, so the threads holding a seed are
+    enough, except where corrupt rows link across threads. Those are
+    found exactly: while some node in scope has a parent that is a name
+    outside it, that parent's thread joins the scope. Walks over the
+    scope then equal walks over the whole table.
+    """
+    threads = checkpoint(nodes.where(F.col("is_seed")).select("link_id").distinct())
+    homes = nodes.select(F.col("name").alias("parent_id"), F.col("link_id").alias("p_link"))
+    while True:
+        scope = checkpoint(nodes.join(threads, "link_id", "left_semi"))
+        outside = (scope.where(F.col("parent_id").isNotNull()).select("parent_id").distinct()
+                   .join(scope.select(F.col("name").alias("parent_id")), "parent_id", "left_anti")
+                   .join(homes, "parent_id")
+                   .select(F.col("p_link").alias("link_id")).distinct()
+                   .join(threads, "link_id", "left_anti"))
+        outside = checkpoint(outside)
+        if outside.isEmpty():
+            return scope
+        threads = checkpoint(threads.unionByName(outside))
+
+
 def keyword_walks(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS,
                   max_depth: int = DEFAULT_MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
     """The keyword depth walk over a comment table.
 
-    Returns (nodes, walks): the per-name node table (checkpointed, used
-    again by callers) and (seed, depth, capped) per seed.
+    Returns (nodes, walks): the per-name node table of the threads the
+    walks can reach (checkpointed, used again by callers) and
+    (seed, depth, capped) per seed.
     """
     nodes = checkpoint(comment_nodes(
-        comments.select("name", "parent_id", "body", "community", "created_utc"), words))
-    edges = nodes.select("name", "parent_id")
-    seeds = nodes.where(F.col("is_seed")).select("name", "parent_id")
-    return nodes, ancestor_walk(edges, seeds, max_depth)
+        comments.select("name", "parent_id", "link_id", "body", "community", "created_utc"), words))
+    scope = seed_scope(nodes)
+    edges = scope.select("name", "parent_id")
+    seeds = scope.where(F.col("is_seed")).select("name", "parent_id")
+    return scope, ancestor_walk(edges, seeds, max_depth)
 
 
 def keyword_distance_by(nodes: DataFrame, walks: DataFrame, key: str) -> DataFrame:

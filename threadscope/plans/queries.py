@@ -195,10 +195,11 @@ def ancestor_walk(spark: SparkSession, base: str) -> DataFrame:
 
 
 def true_reply_depth(spark: SparkSession, base: str) -> DataFrame:
-    nodes = checkpoint(threads.comment_nodes(tables.comments(spark, base, ["name", "parent_id", "body",
-                                                                          "community", "created_utc"])))
-    seeds = nodes.where(F.col("is_seed")).select("name", "parent_id")
-    return threads.true_reply_depth(nodes.select("name", "parent_id"), seeds)
+    nodes = checkpoint(threads.comment_nodes(tables.comments(spark, base, ["name", "parent_id", "link_id",
+                                                                          "body"])))
+    scope = threads.seed_scope(nodes)
+    seeds = scope.where(F.col("is_seed")).select("name", "parent_id")
+    return threads.true_reply_depth(scope.select("name", "parent_id"), seeds)
 
 
 def depth_histogram(spark: SparkSession, base: str) -> DataFrame:
