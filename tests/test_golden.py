@@ -20,6 +20,7 @@ def _lines(spark, texts):
 
 @pytest.mark.parametrize("tz", ["UTC", "America/Los_Angeles", "Asia/Kolkata"])
 def test_hourly_mean_score_truncates_and_ignores_time_zone(spark, tz):
+    # Made-up dump records for the test.
     records = [{"created_utc": "0", "score": 10}, {"created_utc": 3599, "score": "5"},
                {"created_utc": 3600, "score": -3}, {"created_utc": 86400, "score": 0},
                {"created_utc": 86399.9, "score": 7.9}]
@@ -68,6 +69,7 @@ def test_keyword_words_are_literal_and_not_empty(spark):
 
 
 def test_dump_line_classification(spark):
+    # Made-up dump lines for the test, some deliberately broken.
     texts = ['{"name": "t1_a", "score": "3", "created_utc": "1136073600.0"}', '  {"name": "t3_b"}\r',
              '[{"name": "t1_c"}]', "", "   ", '{"name": "t1_d", "sco', '"just text"', '{"a": 1} trailing']
     lines = _lines(spark, texts)
@@ -124,6 +126,7 @@ def test_walk_cap(spark, length, capped):
 
 
 def test_affinity_cases(spark):
+    # Made-up posts for the test.
     rows = [("comments", "t1_a", "u1", "s1"), ("comments", "t1_b", "u1", "s1"), ("submissions", "t3_a", "u1", "s1"),
             ("comments", "t1_c", "u1", "s2"), ("submissions", "t3_b", "u3", "s2"),
             ("comments", "t3_c", "u2", "s2"), ("comments", "t5_a", "u2", "s1"), ("comments", "t1x", "u2", "s1"),

@@ -38,6 +38,9 @@ from threadscope.functions.keywords import DEFAULT_WORDS, body_matches
 from threadscope.session import checkpoint
 
 DEFAULT_MAX_DEPTH = 100
+# A key set at most this large (counted first) is broadcast to the table
+# it filters; a larger one is joined with a shuffle.
+BROADCAST_KEYS = 2_000_000
 # Iterative loops cut their lineage with a checkpoint this often.
 LINEAGE_ROUNDS = 10
 
@@ -64,11 +67,25 @@ def comment_nodes(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS,
     return comments.groupBy("name").agg(*aggs)
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows whose `key` is in `keys`, broadcasting `keys` only when counted small."""
+    keys = checkpoint(keys.select(key).distinct())
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return rows.join(keys, key, "left_semi")
+
+
 def keyword_comments(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS,
                      single_line_only: bool = True) -> DataFrame:
-    """(name, parent_id) of every seed: a name with a row whose body matches the keyword rule."""
-    nodes = comment_nodes(comments.select("name", "parent_id", "body"), words, single_line_only)
-    return nodes.where(F.col("is_seed")).select("name", "parent_id")
+    """(name, parent_id) of every seed: a name with a row whose body matches the keyword rule.
+
+    The matching names are found first; only their rows are then grouped
+    to pick each name's smallest parent, so the rest of the table is
+    scanned but never shuffled.
+    """
+    hits = comments.where(body_matches("body", list(words), single_line_only)).select("name")
+    rows = keep_keys(comments.select("name", "parent_id"), hits, "name")
+    return rows.groupBy("name").agg(F.min("parent_id").alias("parent_id"))
 
 
 def keyword_count(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS) -> DataFrame:
