@@ -70,47 +70,58 @@ def monthly_dump_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_mean_score_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score and post count per UTC hour of day over comments and submissions."""
     return activity.hourly_mean_score_posts(_posts(spark, base))
 
 
 def hourly_mean_score_by_community(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score per community and UTC hour: when posting pays off in each community."""
     return activity.hourly_mean_score_by_community(_posts(spark, base))
 
 
 def hourly_mean_score_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score per UTC year and hour: does the best hour move over the years?"""
     return activity.hourly_mean_score_by_year(_posts(spark, base))
 
 
 def weekday_hour_mean_score(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score per UTC weekday (1 = Monday) and hour of day."""
     return activity.weekday_hour_mean_score(_posts(spark, base))
 
 
 def hourly_mean_score_by_kind(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score per UTC hour, separately for comments and submissions (by name prefix)."""
     return activity.hourly_mean_score_by_kind(_posts(spark, base))
 
 
 def best_hour_per_community(spark: SparkSession, base: str) -> DataFrame:
+    """Each community's UTC hour with the highest mean score, ties to the earlier hour."""
     return activity.best_hour_per_community(_posts(spark, base))
 
 
 def yearly_post_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows and distinct names per UTC year and post kind: the size of each yearly archive."""
     return activity.yearly_post_counts(_posts(spark, base, ("name", "created_utc")))
 
 
 def monthly_active_authors(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct authors (not [deleted]) and posts per UTC month."""
     return activity.monthly_active_authors(_posts(spark, base, ("author", "created_utc")))
 
 
 def author_activity_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per author, over the latest crawl of each post: comments, submissions, communities, first and last post."""
     cols = ("name", "author", "community", "created_utc", "retrieved_on")
     return activity.author_activity_summary(_posts(spark, base, cols))
 
 
 def top_communities(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 communities with the most distinct authors, ranked from 1."""
     return activity.top_communities(_posts(spark, base, ("author", "community")))
 
 
 def posts_in_years(spark: SparkSession, base: str, years=(2006,)) -> DataFrame:
+    """Submissions created in the chosen UTC years (default 2006), tagged with their year."""
     return activity.posts_in_years(tables.submissions(spark, base), years)
 
 
@@ -121,6 +132,7 @@ def thread_lifetimes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC year of creation: comment rows crawled more than 90 days after posting."""
     return activity.late_arrivals(tables.comments(spark, base, ["created_utc", "retrieved_on"]))
 
 
@@ -128,18 +140,22 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_authors_per_community(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch estimate of distinct authors per community (1% relative standard deviation)."""
     return approx.distinct_authors_per_community(_posts(spark, base, ("author", "community")))
 
 
 def approx_hourly_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile score per UTC hour of day."""
     return approx.hourly_score_quantiles(_posts(spark, base, ("score", "created_utc")))
 
 
 def sampled_hourly_mean_score(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score per UTC hour estimated from a 10% Bernoulli sample, with the sample size."""
     return approx.sampled_hourly_mean_score(_posts(spark, base, ("score", "created_utc")))
 
 
 def approx_top_communities(spark: SparkSession, base: str) -> DataFrame:
+    """Communities holding at least 1% of all posts, with their post counts."""
     return approx.top_communities_by_share(_posts(spark, base, ("community",)))
 
 
@@ -157,11 +173,13 @@ def latest_submission_versions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def removed_content_by_community(spark: SparkSession, base: str) -> DataFrame:
+    """Per community, latest versions with a deleted author or a deleted or removed body."""
     cols = ["name", "author", "community", "body", "retrieved_on"]
     return quality.removed_content_by_community(tables.comments(spark, base, cols))
 
 
 def score_changes_on_recrawl(spark: SparkSession, base: str) -> DataFrame:
+    """Comments crawled more than once, with their score at the first and last crawl."""
     return quality.score_changes_on_recrawl(tables.comments(spark, base, ["name", "score", "retrieved_on"]))
 
 
@@ -173,28 +191,34 @@ def _edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reply_edges(spark: SparkSession, base: str) -> DataFrame:
+    """The reply forest as child-to-parent edges, one per comment name."""
     return threads.reply_edges(tables.comments(spark, base, ["name", "parent_id"]))
 
 
 def keyword_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Comments whose single-line body contains a keyword: the seeds of the keyword depth walk."""
     return threads.keyword_comments(tables.comments(spark, base, ["name", "parent_id", "body"]))
 
 
 def keyword_comments_any_line(spark: SparkSession, base: str) -> DataFrame:
+    """Comments whose body contains a keyword on any line."""
     return threads.keyword_comments(tables.comments(spark, base, ["name", "parent_id", "body"]),
                                     single_line_only=False)
 
 
 def keyword_count(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct keyword seed comments."""
     return threads.keyword_count(tables.comments(spark, base, ["name", "body"]))
 
 
 def ancestor_walk(spark: SparkSession, base: str) -> DataFrame:
+    """For every keyword seed, the round in which its walk up the reply chain stops."""
     _, walks = threads.keyword_walks(tables.comments(spark, base))
     return walks
 
 
 def true_reply_depth(spark: SparkSession, base: str) -> DataFrame:
+    """For every keyword seed, its true depth: hops until the chain leaves the comment table."""
     nodes = checkpoint(threads.comment_nodes(tables.comments(spark, base, ["name", "parent_id", "link_id",
                                                                           "body"])))
     scope = threads.seed_scope(nodes)
@@ -203,6 +227,7 @@ def true_reply_depth(spark: SparkSession, base: str) -> DataFrame:
 
 
 def depth_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword seeds stopping in each walk round, zero-filled from round 1 to the last round."""
     _, walks = threads.keyword_walks(tables.comments(spark, base))
     return threads.depth_histogram(checkpoint(walks))
 
@@ -214,37 +239,45 @@ def keyword_reply_distance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyword_distance_by_community(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword walk results per seed community."""
     nodes, walks = threads.keyword_walks(tables.comments(spark, base))
     return threads.keyword_distance_by(nodes, walks, "community")
 
 
 def keyword_distance_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword walk results per UTC year of the seed comment."""
     nodes, walks = threads.keyword_walks(tables.comments(spark, base))
     return threads.keyword_distance_by(nodes, walks, "year")
 
 
 def keyword_rate_by_community(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each community's comments that are keyword seeds."""
     return threads.keyword_rate_by_community(tables.comments(spark, base))
 
 
 def thread_depths(spark: SparkSession, base: str) -> DataFrame:
+    """Per thread: comments, deepest reply chain, and comments whose chain never ends."""
     return threads.thread_depths(tables.comments(spark, base, ["name", "parent_id", "link_id"]))
 
 
 def reply_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of direct replies to each comment or submission."""
     return threads.reply_counts(threads.reply_edges(tables.comments(spark, base, ["name", "parent_id"])))
 
 
 def orphan_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Comments whose parent is missing from the crawl or absent, with the reason."""
     edges = threads.reply_edges(tables.comments(spark, base, ["name", "parent_id"]))
     return threads.orphan_comments(edges, tables.submissions(spark, base, ["name"]))
 
 
 def reply_cycles(spark: SparkSession, base: str) -> DataFrame:
+    """Comments on reply cycles, with the size of their cycle."""
     return threads.reply_cycles(_edges(spark, base))
 
 
 def comment_roots(spark: SparkSession, base: str) -> DataFrame:
+    """For every comment, where its reply chain ends and after how many links."""
     return threads.comment_roots(_edges(spark, base))
 
 
@@ -260,26 +293,32 @@ def _ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activity_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Rating weight of every stored post: 1 per comment, 2 per submission, 0 otherwise."""
     return affinity.activity_weights(_activity(spark, base))
 
 
 def author_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Summed activity weight per input table, author and community."""
     return affinity.author_affinity(_activity(spark, base))
 
 
 def merged_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Author-community ratings over both tables, a missing side counting as zero."""
     return affinity.merged_ratings(_activity(spark, base))
 
 
 def author_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Dense author ids from 0 in code-point order, for the factor model."""
     return affinity.author_ids(_activity(spark, base))
 
 
 def community_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Dense community ids from 0 in code-point order, for the factor model."""
     return affinity.community_ids(_activity(spark, base))
 
 
 def encoded_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Known-pair ratings with author and community names replaced by their dense ids."""
     ratings = _ratings(spark, base)
     authors = checkpoint(affinity.author_ids(ratings))
     communities = checkpoint(affinity.community_ids(ratings))
@@ -287,14 +326,17 @@ def encoded_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Number of author-community pairs, and of their authors, per rating value."""
     return affinity.rating_distribution(affinity.merged_ratings(_activity(spark, base)))
 
 
 def author_rating_report(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """Each author's three top-rated communities as recommender report text."""
     return affinity.top_rated_report(affinity.merged_ratings(_activity(spark, base)), k)
 
 
 def lookup_request_authors(spark: SparkSession, base: str) -> DataFrame:
+    """Each recommendation request's author id, or why the request cannot be served."""
     authors = affinity.author_ids(_activity(spark, base))
     return affinity.lookup_authors(tables.recommend_requests(spark, base), authors)
 
@@ -321,12 +363,14 @@ def load_or_train_recommender(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommend_top_n(spark: SparkSession, base: str) -> DataFrame:
+    """For each servable request, the n communities with the highest predicted rating."""
     bundle = recommender.build_recommender(_activity(spark, base))
     requests = tables.recommend_requests(spark, base, ["request_id", "author", "n"])
     return recommender.recommend(bundle, requests)
 
 
 def recommend_for_all_authors(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The 10 best communities for every rated author by the rank-1 factor model."""
     bundle = recommender.build_recommender(_activity(spark, base))
     return recommender.recommend_for_all(bundle, n)
 
@@ -339,9 +383,11 @@ def community_recommendations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def similar_communities(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The 10 communities whose learned factor is closest to each community's."""
     bundle = recommender.build_recommender(_activity(spark, base))
     return recommender.factor_neighbours(bundle, k)
 
 
 def recommender_holdout_error(spark: SparkSession, base: str) -> DataFrame:
+    """Rating error of the rank-1 model on held-out author-community pairs."""
     return recommender.holdout_error(_activity(spark, base))
