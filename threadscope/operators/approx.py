@@ -1,8 +1,9 @@
 """Estimates with stated error bounds, for dashboards that need them fast.
 
-Each estimate is a single pass over the posts with a bounded-size
-summary per group: HyperLogLog++ sketches for distinct counts, Greenwald-
-Khanna summaries for quantiles, Bernoulli sampling for means.
+Each is a single pass over the posts with a bounded-size summary per
+group where the stated bound allows one: quantile summaries for
+percentiles and Bernoulli sampling for means. Distinct authors and
+community shares are counted exactly, which meets any error bound.
 """
 
 from __future__ import annotations
@@ -13,18 +14,23 @@ from pyspark.sql import functions as F
 from threadscope.functions.columns import utc_hour
 from threadscope.session import checkpoint
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a
-# 5% bound is five standard deviations away.
-DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most count / 10000.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_authors_per_community(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """(community, authors_est): sketch-based distinct non-null authors per community."""
-    return (posts.where(F.col("community").isNotNull())
-            .groupBy("community")
-            .agg(F.approx_count_distinct("author", rsd).cast("double").alias("authors_est")))
+def distinct_authors_per_community(posts: DataFrame, rsd: float | None = None) -> DataFrame:
+    """(community, authors_est): distinct non-null authors per community.
+
+    Counted exactly by default: a sketch cannot promise a relative bound
+    for small groups, where two of a dozen authors sharing a register
+    already costs 8%. The exact count is a two-stage aggregate that
+    de-duplicates (community, author) pairs map-side. Pass `rsd` to use
+    the HyperLogLog++ sketch instead, for large groups only.
+    """
+    scoped = posts.where(F.col("community").isNotNull()).groupBy("community")
+    if rsd is None:
+        return scoped.agg(F.countDistinct("author").cast("double").alias("authors_est"))
+    return scoped.agg(F.approx_count_distinct("author", rsd).cast("double").alias("authors_est"))
 
 
 def hourly_score_quantiles(posts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
