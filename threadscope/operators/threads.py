@@ -54,17 +54,18 @@ def comment_nodes(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS,
                   single_line_only: bool = True) -> DataFrame:
     """One row per comment name with its parent and whether it is a keyword seed.
 
-    When the input has them, also carries the smallest community and
-    smallest created_utc among the name's rows, used to slice walk
-    results. One aggregate, so the comments are shuffled once, by name.
+    When the input has them, also carries the smallest link_id,
+    community and created_utc among the name's rows. The keyword test
+    runs in a projection before the aggregate, so bodies are dropped
+    before the (sort-based, because of string minimums) aggregation and
+    its shuffle by name.
     """
-    words = list(words)
-    aggs = [F.min("parent_id").alias("parent_id"),
-            F.bool_or(body_matches("body", words, single_line_only)).alias("is_seed")]
-    for extra in ("link_id", "community", "created_utc"):
-        if extra in comments.columns:
-            aggs.append(F.min(extra).alias(extra))
-    return comments.groupBy("name").agg(*aggs)
+    extras = [c for c in ("link_id", "community", "created_utc") if c in comments.columns]
+    flagged = comments.select("name", "parent_id", *extras,
+                              body_matches("body", list(words), single_line_only).alias("_hit"))
+    aggs = [F.min("parent_id").alias("parent_id"), F.bool_or("_hit").alias("is_seed")]
+    aggs += [F.min(c).alias(c) for c in extras]
+    return flagged.groupBy("name").agg(*aggs)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
