@@ -77,3 +77,17 @@ def test_streamed_ratings_equal_merged_ratings(spark, scratch_dir):
     got = jobs.author_affinity(cs, ss, os.path.join(scratch_dir, "ratings"))
     expected = affinity.merged_ratings(tables.posts(spark, base, ("name", "author", "community")))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_change_log_snapshots_give_the_same_table(spark, scratch_dir):
+    from threadscope.streaming.engine import change_log_writer, current_from_changes
+
+    path = os.path.join(scratch_dir, "log")
+    write = change_log_writer(path, ["k"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 3)], [("a", 4)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k string, v long"), i)
+    write(spark.createDataFrame([("b", 3)], "k string, v long"), 3)  # a replayed batch
+    got = {r["k"]: r["v"] for r in current_from_changes(spark, path, ["k"]).collect()}
+    assert got == {"a": 4, "b": 3, "c": 5}
+    assert os.path.isdir(path + "_snapshots")

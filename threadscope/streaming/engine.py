@@ -15,6 +15,7 @@ restart resumes where the last committed batch ended.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,26 +53,74 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, once: bool =
     return query
 
 
-def change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function appending a batch's rows, tagged with the batch id."""
+def change_log_writer(path: str, keys: Sequence[str] | None = None,
+                      snapshot_every: int = 0) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function appending a batch's rows under `batch_id=<id>/`.
+
+    With `keys` and `snapshot_every`, every that many batches the current
+    table is also written as a snapshot, so readers skip older batches.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(path))
+         .write.mode("append").partitionBy("batch_id").parquet(path))
+        if keys and snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            write_snapshot(batch.sparkSession, path, keys, batch_id)
 
     return write
 
 
+def _snapshots(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> tuple[int, str] | None:
+    try:
+        marks = spark.read.parquet(os.path.join(_snapshots(path), "commits"))
+    except Exception:
+        return None
+    if upto is not None:
+        marks = marks.where(F.col("upto") <= F.lit(upto))
+    row = marks.orderBy(F.col("upto").desc(), F.col("folder")).first()
+    return (row["upto"], row["folder"]) if row else None
+
+
+def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
+    """Write the current table as of batch `upto` to a new folder, then its commit row.
+
+    A replayed batch writes another, identical snapshot beside the first.
+    """
+    current = current_from_changes(spark, path, keys, upto=upto)
+    folder = f"upto={upto}-{uuid.uuid4().hex[:12]}"
+    current.write.parquet(os.path.join(_snapshots(path), folder))
+    spark.createDataFrame([(upto, folder)], "upto bigint, folder string").write.mode("append") \
+        .parquet(os.path.join(_snapshots(path), "commits"))
+
+
 def current_from_changes(spark: SparkSession, path: str, keys: Sequence[str],
-                         schema: StructType | None = None) -> DataFrame:
-    """The newest row per key from a change log (highest batch id wins)."""
+                         schema: StructType | str | None = None, upto: int | None = None) -> DataFrame:
+    """The newest row per key: the latest snapshot plus the batches after it.
+
+    Batches are folders (`batch_id=<id>`), so the batch filter prunes
+    whole folders and a read never scans the log from its start once a
+    snapshot exists.
+    """
     try:
         log = spark.read.parquet(path)
     except Exception:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+    base = _latest_snapshot(spark, path, upto)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= F.lit(upto))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    if base is not None:
+        upto_base, folder = base
+        snap = (spark.read.parquet(os.path.join(_snapshots(path), folder))
+                .withColumn("batch_id", F.lit(upto_base).cast("bigint")))
+        log = snap.select(*keys, *values, "batch_id").unionByName(
+            log.where(F.col("batch_id") > F.lit(upto_base)).select(*keys, *values, "batch_id"))
     packed = F.struct(*[F.col(c) for c in values])
     return (log.groupBy(*keys).agg(F.max_by(packed, F.col("batch_id")).alias("_v"))
             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))

@@ -25,6 +25,10 @@ from threadscope.sources import dumps
 from threadscope.streaming.engine import change_log_writer, current_from_changes, run_until_caught_up
 
 
+# Change logs get a snapshot of the current table every this many batches.
+SNAPSHOT_EVERY = 50
+
+
 def _ckpt(out: str, name: str) -> str:
     return os.path.join(out, "_checkpoints", name)
 
@@ -36,7 +40,8 @@ def hourly_mean_score(comments: DataFrame, out: str, once: bool = True) -> DataF
     sums = (scored.groupBy(utc_hour("created_utc").alias("hour"))
             .agg(F.count(F.lit(1)).alias("posts"), F.sum("score").alias("total")))
     log = os.path.join(out, "changes")
-    run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(change_log_writer(log)),
+    run_until_caught_up(sums.writeStream.outputMode("update")
+                        .foreachBatch(change_log_writer(log, ["hour"], SNAPSHOT_EVERY)),
                         _ckpt(out, "hourly"), once)
     current = current_from_changes(spark, log, ["hour"],
                                    schema="hour int, posts bigint, total bigint")
@@ -63,7 +68,8 @@ def author_affinity(comments: DataFrame, submissions: DataFrame, out: str, once:
     ratings = (rows.groupBy("author", "community")
                .agg(F.sum(activity_weight("name")).cast("bigint").alias("rating")))
     log = os.path.join(out, "changes")
-    run_until_caught_up(ratings.writeStream.outputMode("update").foreachBatch(change_log_writer(log)),
+    run_until_caught_up(ratings.writeStream.outputMode("update")
+                        .foreachBatch(change_log_writer(log, ["author", "community"], SNAPSHOT_EVERY)),
                         _ckpt(out, "ratings"), once)
     return current_from_changes(spark, log, ["author", "community"],
                                 schema="author string, community string, rating bigint")
@@ -125,7 +131,8 @@ def hourly_post_counts(comments: DataFrame, out: str, once: bool = True) -> Data
         hour_window_start("created_utc").alias("window_start"), "author")
     counts = dated.groupBy("window_start").agg(F.count(F.lit(1)).alias("posts"))
     log = os.path.join(out, "counts")
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(change_log_writer(log)),
+    run_until_caught_up(counts.writeStream.outputMode("update")
+                        .foreachBatch(change_log_writer(log, ["window_start"], SNAPSHOT_EVERY)),
                         _ckpt(out, "counts"), once)
     pairs = dated.where(F.col("author").isNotNull()).dropDuplicates(["window_start", "author"])
     pairs_path = os.path.join(out, "authors")
