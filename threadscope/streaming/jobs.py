@@ -166,9 +166,10 @@ def keyword_reply_distance(comments: DataFrame, out: str, words: Iterable[str] =
     """Refresh the keyword walk summary after every batch.
 
     A new comment can change walks that started earlier (it may fill a
-    missing parent), so each batch adds its rows' (name, parent, seed)
-    facts to a node log and the walk is recomputed over the whole log.
-    The facts combine with min and or, so a replayed batch is harmless.
+    missing parent), so each batch adds its rows' (name, parent, thread,
+    seed) facts to a node log and the walk is recomputed over the
+    threads that hold seeds. The facts combine with min and or, so a
+    replayed batch is harmless.
     """
     spark = comments.sparkSession
     words = list(words)
@@ -176,13 +177,14 @@ def keyword_reply_distance(comments: DataFrame, out: str, words: Iterable[str] =
     summary_log = os.path.join(out, "summaries")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        threads.comment_nodes(batch.select("name", "parent_id", "body"), words) \
+        threads.comment_nodes(batch.select("name", "parent_id", "link_id", "body"), words) \
             .write.mode("append").parquet(node_log)
         nodes = (spark.read.parquet(node_log).groupBy("name")
-                 .agg(F.min("parent_id").alias("parent_id"), F.bool_or("is_seed").alias("is_seed")))
-        nodes = checkpoint(nodes)
-        walks = threads.ancestor_walk(nodes.select("name", "parent_id"),
-                                      nodes.where(F.col("is_seed")).select("name", "parent_id"), max_depth)
+                 .agg(F.min("parent_id").alias("parent_id"), F.bool_or("is_seed").alias("is_seed"),
+                      F.min("link_id").alias("link_id")))
+        scope = threads.seed_scope(checkpoint(nodes))
+        walks = threads.ancestor_walk(scope.select("name", "parent_id"),
+                                      scope.where(F.col("is_seed")).select("name", "parent_id"), max_depth)
         (threads.walk_summary(walks).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(summary_log))
 
