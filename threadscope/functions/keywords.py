@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The words the keyword depth job looks for by default ("Godwin's law").
+# The words the keyword depth job looks for by default.
 DEFAULT_WORDS = ("hitler", "nazi")
 
 

@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from threadscope.functions.columns import activity_weight
 from threadscope.session import checkpoint
 
+# Report text of the recommender: a header naming the author, then one
+# numbered line per community ("<rank>: /r/<community>"), every line
+# ending in a newline.
+REPORT_HEADER_START = "Recommendations for /u/"
+REPORT_HEADER_END = ":\n"
+REPORT_LINE = "%d: /r/%s\n"
+
 # Positions within a range partition fit in the low 33 bits of
 # monotonically_increasing_id; the partition index sits above them.
 _ROW_BITS = 33
@@ -144,8 +151,8 @@ def report_text(recs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     group = list(keys) + ([] if "author" in keys else ["author"])
     items = F.array_sort(F.collect_list(F.struct("rank", "community")))
-    lines = F.transform(items, lambda r: F.format_string("%d: /r/%s\n", r["rank"], r["community"]))
-    report = F.concat(F.lit("Recommendations for /u/"), F.col("author"), F.lit(":\n"),
+    lines = F.transform(items, lambda r: F.format_string(REPORT_LINE, r["rank"], r["community"]))
+    report = F.concat(F.lit(REPORT_HEADER_START), F.col("author"), F.lit(REPORT_HEADER_END),
                       F.array_join(F.col("_lines"), ""))
     return recs.groupBy(*group).agg(lines.alias("_lines")).select(*group, report.alias("report"))
 
