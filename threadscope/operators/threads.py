@@ -33,7 +33,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.functions.columns import safe_ratio, utc_year
+from threadscope.functions.columns import safe_ratio, utc_month, utc_year
 from threadscope.functions.keywords import DEFAULT_WORDS, body_matches
 from threadscope.session import checkpoint
 
@@ -323,6 +323,20 @@ def keyword_distance_by(nodes: DataFrame, walks: DataFrame, key: str) -> DataFra
     return walk_summary(walks.join(attrs, "seed"), key)
 
 
+def keyword_rate_by_month(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS) -> DataFrame:
+    """(month, comments, matches, rate): share of each UTC month's comment names that are seeds.
+
+    A name's month comes from the smallest created_utc among its rows;
+    names without one form the null month.
+    """
+    nodes = comment_nodes(comments.select("name", "parent_id", "body", "created_utc"), words)
+    month = F.when(F.col("created_utc").isNotNull(), utc_month("created_utc"))
+    return (nodes.groupBy(month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("comments"),
+                 F.count(F.when(F.col("is_seed"), 1)).alias("matches"))
+            .withColumn("rate", safe_ratio("matches", "comments")))
+
+
 def keyword_rate_by_community(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS) -> DataFrame:
     """(community, comments, matches, rate): share of each community's names that are seeds."""
     nodes = comment_nodes(comments.select("name", "parent_id", "body", "community", "created_utc"),

@@ -255,6 +255,12 @@ def keyword_rate_by_community(spark: SparkSession, base: str) -> DataFrame:
     return threads.keyword_rate_by_community(tables.comments(spark, base))
 
 
+def keyword_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each UTC month's comments that are keyword seeds: how the walk's words trend."""
+    return threads.keyword_rate_by_month(tables.comments(spark, base, ["name", "parent_id", "body",
+                                                                      "created_utc"]))
+
+
 def thread_depths(spark: SparkSession, base: str) -> DataFrame:
     """Per thread: comments, deepest reply chain, and comments whose chain never ends."""
     return threads.thread_depths(tables.comments(spark, base, ["name", "parent_id", "link_id"]))
