@@ -304,22 +304,28 @@ def keyword_walks(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS,
                   max_depth: int = DEFAULT_MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
     """The keyword depth walk over a comment table.
 
-    Returns (nodes, walks): the per-name node table of the threads the
-    walks can reach (checkpointed, used again by callers) and
-    (seed, depth, capped) per seed.
+    Returns (scope, walks): the per-name node table of the threads the
+    walks can reach (checkpointed) and (seed, depth, capped) per seed.
+    Only the columns the walk needs are grouped over the whole table.
     """
-    nodes = checkpoint(comment_nodes(
-        comments.select("name", "parent_id", "link_id", "body", "community", "created_utc"), words))
+    nodes = checkpoint(comment_nodes(comments.select("name", "parent_id", "link_id", "body"), words))
     scope = seed_scope(nodes)
     edges = scope.select("name", "parent_id")
     seeds = scope.where(F.col("is_seed")).select("name", "parent_id")
     return scope, ancestor_walk(edges, seeds, max_depth)
 
 
-def keyword_distance_by(nodes: DataFrame, walks: DataFrame, key: str) -> DataFrame:
-    """Walk summary per seed community ('community') or per UTC year of the seed ('year')."""
-    attrs = nodes.select(F.col("name").alias("seed"), "community",
-                         utc_year("created_utc").alias("year"))
+def keyword_distance_by(comments: DataFrame, walks: DataFrame, key: str) -> DataFrame:
+    """Walk summary per seed community ('community') or per UTC year of the seed ('year').
+
+    A seed's community is the smallest among its rows and its year that
+    of its smallest created_utc; only the seeds' rows are grouped.
+    """
+    rows = keep_keys(comments.select("name", "community", "created_utc"),
+                     walks.select(F.col("seed").alias("name")), "name")
+    attrs = (rows.groupBy("name").agg(F.min("community").alias("community"),
+                                      F.min("created_utc").alias("created_utc"))
+             .select(F.col("name").alias("seed"), "community", utc_year("created_utc").alias("year")))
     return walk_summary(walks.join(attrs, "seed"), key)
 
 

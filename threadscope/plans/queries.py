@@ -240,14 +240,16 @@ def keyword_reply_distance(spark: SparkSession, base: str) -> DataFrame:
 
 def keyword_distance_by_community(spark: SparkSession, base: str) -> DataFrame:
     """Keyword walk results per seed community."""
-    nodes, walks = threads.keyword_walks(tables.comments(spark, base))
-    return threads.keyword_distance_by(nodes, walks, "community")
+    comments = tables.comments(spark, base)
+    _, walks = threads.keyword_walks(comments)
+    return threads.keyword_distance_by(comments, checkpoint(walks), "community")
 
 
 def keyword_distance_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Keyword walk results per UTC year of the seed comment."""
-    nodes, walks = threads.keyword_walks(tables.comments(spark, base))
-    return threads.keyword_distance_by(nodes, walks, "year")
+    comments = tables.comments(spark, base)
+    _, walks = threads.keyword_walks(comments)
+    return threads.keyword_distance_by(comments, checkpoint(walks), "year")
 
 
 def keyword_rate_by_community(spark: SparkSession, base: str) -> DataFrame:
