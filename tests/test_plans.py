@@ -60,3 +60,18 @@ def test_year_archive_round_trip_keeps_lines_and_prunes(spark, scratch_dir):
     assert b"".join(raw) == records[0][1].encode() + b"\n"
     pruned = sinks.read_year_archive(spark, out, years=[2007])
     assert "PartitionFilters" in plan_text(pruned) and pruned.count() == 2
+
+
+def test_each_dump_line_is_parsed_once(spark):
+    from threadscope.operators import activity
+    from threadscope.sources import dumps, tables
+
+    lines = tables.dump_lines(spark, data_dir("sf0.001"), ["line"])
+    posts = dumps.parse_records(lines, keep=(), fields=("created_utc", "score"))
+    plan = plan_text(activity.hourly_mean_score(posts))
+    assert plan.count("from_json(") == 1
+
+
+def test_keyword_rows_are_filtered_by_a_broadcast_semi_join(spark):
+    plan = plan_text(queries.keyword_comments(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
