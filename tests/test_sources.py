@@ -34,3 +34,13 @@ def test_write_result_formats_round_trip(spark, scratch_dir):
         reader = spark.read.schema("k int, v string")
         back = reader.option("header", "true").csv(path) if fmt == "csv" else reader.format(fmt).load(path)
         assert sorted(map(tuple, back.collect()), key=str) == [(1, "a"), (2, None)]
+
+
+def test_command_line_runs_a_query(spark, scratch_dir):
+    from conftest import data_dir
+    from threadscope.__main__ import available, main
+
+    assert "hourly_mean_score_posts" in available() and "streaming_dump_ingest" in available()
+    out = os.path.join(scratch_dir, "cli")
+    assert main(["run", "hourly_mean_score_posts", "--tables", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 24

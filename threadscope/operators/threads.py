@@ -41,8 +41,6 @@ DEFAULT_MAX_DEPTH = 100
 # A key set at most this large (counted first) is broadcast to the table
 # it filters; a larger one is joined with a shuffle.
 BROADCAST_KEYS = 2_000_000
-# Iterative loops cut their lineage with a checkpoint this often.
-LINEAGE_ROUNDS = 10
 
 
 def reply_edges(comments: DataFrame) -> DataFrame:

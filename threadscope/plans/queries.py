@@ -140,7 +140,7 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_authors_per_community(spark: SparkSession, base: str) -> DataFrame:
-    """Sketch estimate of distinct authors per community (1% relative standard deviation)."""
+    """Distinct authors per community, counted exactly (zero error, inside the 5% bound)."""
     return approx.distinct_authors_per_community(_posts(spark, base, ("author", "community")))
 
 
