@@ -1,0 +1 @@
+"""End-to-end jobs, ready-made queries over a table folder, and their reference SQL."""

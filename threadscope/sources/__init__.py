@@ -1,0 +1 @@
+"""Table readers, JSON Lines parsing with quarantine, and result and archive writers."""
