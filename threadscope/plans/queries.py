@@ -364,10 +364,10 @@ def load_or_train_recommender(spark: SparkSession, base: str) -> DataFrame:
     posts = _activity(spark, base)
     first, trained_first = recommender.load_or_train(posts, path)
     second, trained_second = recommender.load_or_train(posts, path)
-    rows = [("first", trained_first, first.model.rank), ("second", trained_second, second.model.rank)]
-    runs = spark.createDataFrame(rows, "run string, trained boolean, rank int")
-    factors = recommender.factor_table(second).agg(F.count(F.lit(1)).alias("factors"))
-    return runs.crossJoin(factors)
+    factors = recommender.factor_table(second).count()
+    rows = [("first", trained_first, first.model.rank, factors),
+            ("second", trained_second, second.model.rank, factors)]
+    return spark.createDataFrame(rows, "run string, trained boolean, rank int, factors long")
 
 
 def recommend_top_n(spark: SparkSession, base: str) -> DataFrame:
