@@ -195,4 +195,5 @@ def keyword_reply_distance(comments: DataFrame, out: str, words: Iterable[str] =
         return spark.createDataFrame([(0, 0, 0, None)],
                                      "matched bigint, stopped bigint, capped bigint, mean_distance double")
     last = log.agg(F.max("batch_id")).first()[0]
-    return log.where(F.col("batch_id") == F.lit(last)).drop("batch_id").limit(1)
+    # A replayed batch writes the same summary twice; identical rows collapse.
+    return log.where(F.col("batch_id") == F.lit(last)).drop("batch_id").dropDuplicates()
