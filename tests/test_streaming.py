@@ -91,3 +91,16 @@ def test_change_log_snapshots_give_the_same_table(spark, scratch_dir):
     got = {r["k"]: r["v"] for r in current_from_changes(spark, path, ["k"]).collect()}
     assert got == {"a": 4, "b": 3, "c": 5}
     assert os.path.isdir(path + "_snapshots")
+
+
+def test_version_log_snapshots_keep_the_newest_crawl(spark, scratch_dir):
+    from threadscope.streaming.engine import change_log_writer, current_from_changes
+
+    path = os.path.join(scratch_dir, "versions")
+    write = change_log_writer(path, ["name"], snapshot_every=1, order="retrieved_on")
+    # Made-up crawls for the test: the older crawl of "a" arrives last.
+    batches = [[("a", 5, "new")], [("b", 1, "x")], [("a", 3, "old")]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "name string, retrieved_on long, body string"), i)
+    got = {r["name"]: r["body"] for r in current_from_changes(spark, path, ["name"], order="retrieved_on").collect()}
+    assert got == {"a": "new", "b": "x"}

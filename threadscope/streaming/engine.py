@@ -53,19 +53,20 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, once: bool =
     return query
 
 
-def change_log_writer(path: str, keys: Sequence[str] | None = None,
-                      snapshot_every: int = 0) -> Callable[[DataFrame, int], None]:
+def change_log_writer(path: str, keys: Sequence[str] | None = None, snapshot_every: int = 0,
+                      order: str = "batch_id") -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending a batch's rows under `batch_id=<id>/`.
 
     With `keys` and `snapshot_every`, every that many batches the current
-    table is also written as a snapshot, so readers skip older batches.
+    table (newest `order` per key) is also written as a snapshot, so
+    readers skip older batches.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").partitionBy("batch_id").parquet(path))
         if keys and snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-            write_snapshot(batch.sparkSession, path, keys, batch_id)
+            write_snapshot(batch.sparkSession, path, keys, batch_id, order)
 
     return write
 
@@ -85,12 +86,13 @@ def _latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) ->
     return (row["upto"], row["folder"]) if row else None
 
 
-def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
+def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], upto: int,
+                   order: str = "batch_id") -> None:
     """Write the current table as of batch `upto` to a new folder, then its commit row.
 
     A replayed batch writes another, identical snapshot beside the first.
     """
-    current = current_from_changes(spark, path, keys, upto=upto)
+    current = current_from_changes(spark, path, keys, upto=upto, order=order)
     folder = f"upto={upto}-{uuid.uuid4().hex[:12]}"
     current.write.parquet(os.path.join(_snapshots(path), folder))
     spark.createDataFrame([(upto, folder)], "upto bigint, folder string").write.mode("append") \
@@ -98,8 +100,9 @@ def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], upto: in
 
 
 def current_from_changes(spark: SparkSession, path: str, keys: Sequence[str],
-                         schema: StructType | str | None = None, upto: int | None = None) -> DataFrame:
-    """The newest row per key: the latest snapshot plus the batches after it.
+                         schema: StructType | str | None = None, upto: int | None = None,
+                         order: str = "batch_id") -> DataFrame:
+    """The newest row per key, by `order`: the latest snapshot plus the batches after it.
 
     Batches are folders (`batch_id=<id>`), so the batch filter prunes
     whole folders and a read never scans the log from its start once a
@@ -122,5 +125,5 @@ def current_from_changes(spark: SparkSession, path: str, keys: Sequence[str],
         log = snap.select(*keys, *values, "batch_id").unionByName(
             log.where(F.col("batch_id") > F.lit(upto_base)).select(*keys, *values, "batch_id"))
     packed = F.struct(*[F.col(c) for c in values])
-    return (log.groupBy(*keys).agg(F.max_by(packed, F.col("batch_id")).alias("_v"))
+    return (log.groupBy(*keys).agg(F.max_by(packed, F.col(order)).alias("_v"))
             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))

@@ -102,21 +102,20 @@ def latest_comment_versions(comments: DataFrame, out: str, once: bool = True) ->
     """Keep the latest crawl per comment name as rows arrive.
 
     Each batch is reduced to its newest row per name and appended to a
-    version log; the current table takes the greatest retrieved_on per
-    name across the log, so an older crawl arriving late never wins and
-    a replayed batch changes nothing.
+    version log (one folder per batch, with periodic snapshots); the
+    current table takes the greatest retrieved_on per name, so an older
+    crawl arriving late never wins and a replayed batch changes nothing.
     """
     spark = comments.sparkSession
     log = os.path.join(out, "versions")
+    write = change_log_writer(log, ["name"], SNAPSHOT_EVERY, order="retrieved_on")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest_versions(batch).write.mode("append").parquet(log)
+        write(latest_versions(batch), batch_id)
 
     run_until_caught_up(comments.writeStream.foreachBatch(upsert), _ckpt(out, "versions"), once)
-    try:
-        return latest_versions(spark.read.parquet(log))
-    except Exception:
-        return spark.createDataFrame([], comments.schema)
+    return current_from_changes(spark, log, ["name"], schema=comments.schema, order="retrieved_on") \
+        .select(*comments.columns)
 
 
 def hourly_post_counts(comments: DataFrame, out: str, once: bool = True) -> DataFrame:
