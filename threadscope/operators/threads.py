@@ -115,10 +115,6 @@ def _levels(edges: DataFrame, seeds: DataFrame, max_depth: int) -> DataFrame:
     state = checkpoint(state)
     for k in range(rounds):
         step = 1 << k
-        # Offers come only from reached names that still have an ancestor to
-        # jump to; without any, no level can change again.
-        if state.where(F.col("best").isNotNull() & F.col("jump").isNotNull()).isEmpty():
-            break
         offers = (state.where(F.col("best").isNotNull() & F.col("jump").isNotNull())
                   .groupBy(F.col("jump").alias("name"))
                   .agg(F.min(F.col("best") + F.lit(step)).alias("offer")))
