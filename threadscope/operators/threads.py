@@ -292,7 +292,6 @@ def seed_scope(nodes: DataFrame) -> DataFrame:
                    .join(homes, "parent_id")
                    .select(F.col("p_link").alias("link_id")).distinct()
                    .join(threads, "link_id", "left_anti"))
-        outside = checkpoint(outside)
         if outside.isEmpty():
             return scope
         threads = checkpoint(threads.unionByName(outside))
