@@ -126,8 +126,8 @@ def _levels(edges: DataFrame, seeds: DataFrame, max_depth: int) -> DataFrame:
             nxt = nxt.withColumn("jump2", F.lit(None).cast("string"))
         state = checkpoint(nxt.select("name", "parent_id", F.col("jump2").alias("jump"),
                                       F.least("best", "offer").alias("best")))
-    return checkpoint(state.where(F.col("best") <= F.lit(max_depth))
-                      .select("name", "parent_id", F.col("best").cast("int").alias("first")))
+    return (state.where(F.col("best") <= F.lit(max_depth))
+            .select("name", "parent_id", F.col("best").cast("int").alias("first")))
 
 
 def _resolve_stops(levels: DataFrame, max_depth: int) -> DataFrame:
