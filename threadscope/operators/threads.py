@@ -364,11 +364,13 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
 
     Every round doubles the distance each unresolved name has covered,
     so chains of length L take about log2(L) rounds. A round in which
-    no name resolves proves the rest are on or lead into cycles.
+    no name resolves proves the rest are on or lead into cycles. Rows
+    that resolve are kept as the checkpointed pieces they were written
+    in; each round rewrites only the rows still moving.
     """
     names = edges.select(F.col("name").alias("parent_id"), F.lit(True).alias("p_known"))
     linked = edges.join(names, "parent_id", "left")
-    state = checkpoint(linked.select(
+    first = checkpoint(linked.select(
         "name",
         F.when(F.col("p_known"), F.col("parent_id")).alias("ptr"),
         F.when(F.col("parent_id").isNull(), F.col("name"))
@@ -376,21 +378,28 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
         F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("hops"),
         F.col("parent_id").isNull().alias("in_table"),
     ))
-    unresolved = state.where(F.col("ptr").isNotNull()).count()
+    resolved = [first.where(F.col("ptr").isNull())]
+    moving = first.where(F.col("ptr").isNotNull())
+    unresolved = moving.count()
     while unresolved > 0:
-        target = state.select(F.col("name").alias("ptr"), F.col("ptr").alias("t_ptr"),
-                              F.col("root").alias("t_root"), F.col("hops").alias("t_hops"),
-                              F.col("in_table").alias("t_in"))
-        moving = state.where(F.col("ptr").isNotNull()).join(target, "ptr")
-        stepped = moving.select(
+        everything = moving
+        for part in resolved:
+            everything = everything.unionByName(part)
+        target = everything.select(F.col("name").alias("ptr"), F.col("ptr").alias("t_ptr"),
+                                   F.col("root").alias("t_root"), F.col("hops").alias("t_hops"),
+                                   F.col("in_table").alias("t_in"))
+        stepped = checkpoint(moving.join(target, "ptr").select(
             "name", F.col("t_ptr").alias("ptr"), F.col("t_root").alias("root"),
-            (F.col("hops") + F.col("t_hops")).alias("hops"), F.col("t_in").alias("in_table"))
-        new_state = checkpoint(state.where(F.col("ptr").isNull()).unionByName(stepped))
-        left = new_state.where(F.col("ptr").isNotNull()).count()
-        state = new_state
+            (F.col("hops") + F.col("t_hops")).alias("hops"), F.col("t_in").alias("in_table")))
+        resolved.append(stepped.where(F.col("ptr").isNull()))
+        moving = stepped.where(F.col("ptr").isNotNull())
+        left = moving.count()
         if left == unresolved:
             break
         unresolved = left
+    state = moving
+    for part in resolved:
+        state = state.unionByName(part)
     return state.select(
         "name",
         F.when(F.col("ptr").isNull(), F.col("root")).alias("root"),
