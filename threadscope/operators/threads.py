@@ -136,7 +136,8 @@ def _resolve_stops(levels: DataFrame, max_depth: int) -> DataFrame:
     A node at level f passes its walkers to its parent when the parent
     is at level f + 1; otherwise they stop in round f + 1. Nodes at
     level `max_depth` were still moving after the last round: capped.
-    Pointer jumping doubles the distance followed in each round.
+    Pointer jumping doubles the distance followed in each round; rows
+    that resolve stay in the checkpointed piece they were written in.
     """
     par = levels.select(F.col("name").alias("parent_id"), F.col("first").alias("p_first"))
     linked = levels.join(par, "parent_id", "left")
@@ -148,16 +149,22 @@ def _resolve_stops(levels: DataFrame, max_depth: int) -> DataFrame:
         .otherwise((F.col("first") + 1).cast("int")).alias("stop"),
     )
     state = checkpoint(state)
-    while True:
-        moving = state.where(F.col("ptr").isNotNull())
-        if moving.isEmpty():
-            break
-        target = state.select(F.col("name").alias("ptr"), F.col("ptr").alias("t_ptr"),
-                              F.col("stop").alias("t_stop"))
-        stepped = moving.join(target, "ptr").select(
-            "name", F.col("t_ptr").alias("ptr"), F.col("t_stop").alias("stop"))
-        state = checkpoint(state.where(F.col("ptr").isNull()).unionByName(stepped))
-    return state.select("name", "stop")
+    resolved = [state.where(F.col("ptr").isNull())]
+    moving = state.where(F.col("ptr").isNotNull())
+    while not moving.isEmpty():
+        everything = moving
+        for part in resolved:
+            everything = everything.unionByName(part)
+        target = everything.select(F.col("name").alias("ptr"), F.col("ptr").alias("t_ptr"),
+                                   F.col("stop").alias("t_stop"))
+        stepped = checkpoint(moving.join(target, "ptr").select(
+            "name", F.col("t_ptr").alias("ptr"), F.col("t_stop").alias("stop")))
+        resolved.append(stepped.where(F.col("ptr").isNull()))
+        moving = stepped.where(F.col("ptr").isNotNull())
+    out = resolved[0]
+    for part in resolved[1:]:
+        out = out.unionByName(part)
+    return out.select("name", "stop")
 
 
 def ancestor_walk(edges: DataFrame, seeds: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
