@@ -105,10 +105,12 @@ def _walk(spark, edges, seeds, max_depth=100, stop_at_visited=True):
 def test_walk_cases(spark, case):
     edges, seeds, hist, mean, true_mean = CASES[case]
     walks = _walk(spark, edges, seeds)
-    got_hist = {r["depth"]: r["n"] for r in threads.depth_histogram(walks).collect()}
+    histogram = threads.depth_histogram(walks)
+    got_hist = {r["depth"]: r["n"] for r in histogram.collect()}
     assert got_hist == hist
     summary = threads.walk_summary(walks).first()
     assert summary["mean_distance"] == mean
+    assert threads.mean_depth(histogram).first()["avg_depth"] == mean
     true = threads.walk_summary(_walk(spark, edges, seeds, stop_at_visited=False)).first()
     assert true["mean_distance"] == true_mean
 
