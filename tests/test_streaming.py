@@ -104,3 +104,23 @@ def test_version_log_snapshots_keep_the_newest_crawl(spark, scratch_dir):
         write(spark.createDataFrame(rows, "name string, retrieved_on long, body string"), i)
     got = {r["name"]: r["body"] for r in current_from_changes(spark, path, ["name"], order="retrieved_on").collect()}
     assert got == {"a": "new", "b": "x"}
+
+
+def test_streamed_archive_files_hold_the_lines_byte_for_byte(spark, scratch_dir):
+    import gzip
+    from collections import Counter
+
+    base = data_dir("sf0.001")
+    lines = tables.dump_lines(spark, base)
+    stream = table_stream(spark, os.path.join(base, "dump_line[s].parquet"), lines.schema)
+    out = os.path.join(scratch_dir, "archive")
+    index = jobs.year_archive(stream, out)
+    on_disk = Counter()
+    for root, _, files in os.walk(os.path.join(out, "archive")):
+        year = os.path.basename(root).replace("year=", "")
+        for f in files:
+            if f.endswith(".gz"):
+                for raw in gzip.open(os.path.join(root, f), "rb").read().split(b"\n")[:-1]:
+                    on_disk[(int(year), raw)] += 1
+    expected = Counter((r["year"], r["line"].encode()) for r in index.collect())
+    assert on_disk == expected and sum(expected.values()) > 0
