@@ -41,3 +41,14 @@ def test_monthly_dumps_restart_and_order(spark, scratch_dir):
     assert _rows(resumed) == one_pass
     applied = spark.read.parquet(os.path.join(state, "applied"))
     assert applied.count() == applied.select("dump").distinct().count() == len(dumps)
+
+
+def test_monthly_dumps_quarantine_every_bad_line_once(spark, scratch_dir):
+    from threadscope.sources import dumps
+
+    lines = tables.dump_lines(spark, data_dir("odd"))
+    state = os.path.join(scratch_dir, "c")
+    jobs.monthly_dump_upsert(lines, state, dumps_per_commit=30)
+    jobs.monthly_dump_upsert(lines, state)
+    kept = spark.read.parquet(os.path.join(state, "quarantine")).drop("version")
+    assert _rows(kept) == _rows(dumps.quarantine_lines(lines))
