@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from threadscope.operators import recommender
+from threadscope.plans import queries
 from threadscope.sources import tables
 
 
@@ -82,3 +83,22 @@ def test_load_or_train_reuses_only_complete_saves(spark, scratch_dir):
     assert recommender.latest_complete_version(spark, half) is None
     _, trained_half = recommender.load_or_train(posts, half)
     assert trained_half
+
+
+def test_top_n_rows_follow_request_status_on_odd_tables(spark):
+    base = data_dir("odd")
+    recs = queries.recommend_top_n(spark, base).toPandas()
+    status = queries.lookup_request_authors(spark, base).toPandas()
+    requests = tables.recommend_requests(spark, base).toPandas().set_index("request_id")
+    communities = tables.posts(spark, base, ("name", "author", "community")).toPandas()
+    known = communities.dropna(subset=["author", "community"])["community"].nunique()
+    counts = recs.groupby("request_id").size()
+    for _, row in status.iterrows():
+        got = counts.get(row["request_id"], 0)
+        if row["status"] == "ok":
+            assert got == min(int(requests.loc[row["request_id"], "n"]), known)
+            r = recs[recs["request_id"] == row["request_id"]].sort_values("rank")
+            assert list(r["rank"]) == list(range(got)) and r["community"].is_unique
+            assert (r["score"].diff().dropna() <= 1e-12).all()
+        else:
+            assert got == 0
