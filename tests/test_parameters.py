@@ -36,3 +36,16 @@ def test_top_communities_with_k(spark):
     per = p.groupby("community").size().to_frame("posts").join(authors.rename("authors")).fillna(0)
     per = per.reset_index().sort_values(["authors", "posts", "community"], ascending=[False, False, True])
     assert got == list(zip(range(1, 8), per["community"].head(7)))
+
+
+def test_posts_in_years_for_several_years(spark):
+    import datetime
+
+    subs = tables.submissions(spark, data_dir("sf0.01"))
+    got = sorted((r["name"], r["year"]) for r in activity.posts_in_years(subs, [2007, 2009, 2012]).collect())
+    p = subs.select("name", "created_utc").toPandas().dropna()
+    years = p["created_utc"].map(lambda t: datetime.datetime.fromtimestamp(int(t), datetime.timezone.utc).year)
+    keep = p[years.isin([2007, 2009, 2012])]
+    expected = sorted(zip(keep["name"], years[keep.index]))
+    assert got == expected and got
+    assert activity.posts_in_years(subs, []).count() == 0
