@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm import exact, mixing, near, pieces, quality
+from threadscope.llm import exact, mixing, near, pieces, quality, token_files, warc
+from threadscope.session import workspace
 from threadscope.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -26,6 +28,19 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
                        (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
+def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents encoded into token files and read back: places, lengths and checksums."""
+    files = token_files.write(read_table(spark, sf_dir, "documents"), tokenizer_file(WORD_TOKENIZER).decode(),
+                              workspace(spark, "token_files"), end_id=1)
+    return token_files.read(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pages written to packaged web archives and read back from them."""
+    packages = warc.write(read_table(spark, sf_dir, "pages"), workspace(spark, "web_archives"))
+    return warc.read(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's piece ids and their decoding, as digests."""
     model = tokenizer_file(PIECE_MODEL)
