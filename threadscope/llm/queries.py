@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm import exact, mixing, near, pieces, quality, token_files, warc
+from threadscope.llm import exact, mixing, near, pieces, quality, suffixes, token_files, warc
 from threadscope.session import workspace
 from threadscope.sources.tables import read_table
 
@@ -56,6 +56,13 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact.copy_groups(read_table(spark, sf_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the bytes of passages that also start earlier in the corpus."""
+    cut = suffixes.drop_repeats(read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     judged = quality.judge(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
