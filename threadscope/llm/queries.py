@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm import exact, mixing, near, pieces, quality, suffixes, token_files, warc
+from threadscope.llm import exact, mixing, near, pieces, quality, suffixes, token_files, toxicity, warc
 from threadscope.session import workspace
 from threadscope.sources.tables import read_table
 
@@ -74,3 +74,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups over two-word shingles at a similarity of 0.8."""
     return near.near_groups(read_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from labels outside a held-out fifth of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels"), usable=~held_out)
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged")
