@@ -150,12 +150,21 @@ def _ranges(docs: DataFrame, length: int) -> DataFrame:
             ids = batch.column(0).to_numpy()
             data, offsets = buffer_of(batch.column(1))
             for first, last in runs(offsets):
-                text, *rest = anchored_ranges(data[offsets[first]:offsets[last]],
-                                              offsets[first:last + 1] - offsets[first], length)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[first + text], *rest)],
-                                                 ["id", "low", "high", "anchor", "context"])
-
-    return docs.mapInArrow(run, "id long, low long, high long, anchor long, context long")
+                text, low, high, anchor, context = anchored_ranges(
+                    data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], length)
+                doc_id = ids[first + text]
+                # Of equal contexts met here only the earliest can be the first of all. The others are
+                # repeats already and take keys of their own, so that common text crowds no task.
+                order = np.lexsort((low, doc_id, context, anchor))
+                known = np.zeros(len(order), bool)
+                known[order[1:]] = ((anchor[order[1:]] == anchor[order[:-1]])
+                                    & (context[order[1:]] == context[order[:-1]]))
+                alone = mix(mix(doc_id.astype(np.uint64)) + low.astype(np.uint64)).view(np.int64)
+                anchor = np.where(known, alone, anchor)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc_id, low, high, anchor, context, known)],
+                                                 ["id", "low", "high", "anchor", "context", "known"])
+
+    return docs.mapInArrow(run, "id long, low long, high long, anchor long, context long, known boolean")
 
 
 def _cut_contexts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -216,9 +225,10 @@ def _sort_contexts(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, start, end): byte runs of (id, text) rows covered by strings that also start earlier."""
     # One shuffle: an anchor's ranges are ordered by context and place as they arrive.
-    anchor, context = Window.partitionBy("anchor"), Window.partitionBy("anchor", "context").orderBy("id", "low")
+    anchor = Window.partitionBy("anchor", "known")
+    context = Window.partitionBy("anchor", "known", "context").orderBy("id", "low")
     ranges = (_ranges(docs, length)
-              .withColumns({"nth": F.row_number().over(context), "least": F.min("context").over(anchor),
+              .withColumns({"nth": F.row_number().over(context) + F.col("known").cast("int"), "least": F.min("context").over(anchor),
                             "most": F.max("context").over(anchor), "n": F.count(F.lit(1)).over(anchor)})
               .where((F.col("nth") > 1) | (F.col("least") < F.col("most"))))
     ranges = checkpoint(ranges.select("id", "low", "high", "anchor", "nth", F.ceil(F.col("n") / BLOCK).alias("blocks")))
