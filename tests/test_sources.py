@@ -6,6 +6,7 @@ import gzip
 import json
 import os
 
+from threadscope.functions import columns
 from threadscope.plans import jobs
 from threadscope.sources import dumps, sinks
 
@@ -44,3 +45,23 @@ def test_command_line_runs_a_query(spark, scratch_dir):
     out = os.path.join(scratch_dir, "cli")
     assert main(["run", "hourly_mean_score_posts", "--tables", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 24
+
+
+def test_only_one_whole_object_per_line_counts(spark):
+    # Made-up lines: several objects, or what a lenient parser would let pass.
+    good = ['{"name":"t3_a","score":1}', ' {"name":"t3_b"} ', '{"name":"t3_c"}\r', "{}"]
+    bad = ['{"name":"a"}{"name":"b"}', '{"name":"a"} {"name":"b"}', '{"name":"a"},{"name":"b"}', '{"name":"a"}}',
+           "{'name':'a'}", '{"score":NaN}', '{"name":"a"}],[{"name":"b"}', '{"name":"a"}]', '{"name":"a"},{"_end":"1"}],[{}',
+           '[{"name":"a"}]', "", "5", '{"name":"a"', "null"]
+    lines = spark.createDataFrame([(i, "d", x) for i, x in enumerate(good + bad)], "line_no long, dump string, line string")
+    assert sorted(r.line_no for r in dumps.parse_dump_lines(lines).collect()) == list(range(len(good)))
+    reasons = {r.line: r.reason for r in dumps.quarantine_lines(lines).collect()}
+    assert reasons.keys() == set(bad)
+    assert {reasons[x] for x in bad[:9]} == {"malformed"}
+
+
+def test_extreme_times_give_null_or_a_value_but_no_error(spark):
+    rows = spark.createDataFrame([(-2**63,), (2**63 - 1,), (0,)], "t long")
+    got = rows.select(columns.utc_year("t"), columns.utc_month("t"), columns.utc_weekday("t"),
+                      columns.hour_window_start("t"), columns.utc_hour("t")).collect()
+    assert got[2][0] == 1970 and got[0][0] is None and got[1][0] is None

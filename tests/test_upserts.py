@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from threadscope.operators import activity
-from threadscope.plans import jobs
+from threadscope.plans import jobs, queries, versioned
 from threadscope.sources import tables
 
 
@@ -39,8 +40,8 @@ def test_monthly_dumps_restart_and_order(spark, scratch_dir):
                              dumps_per_commit=7)
     resumed = jobs.monthly_dump_upsert(lines, state, dumps_per_commit=50)
     assert _rows(resumed) == one_pass
-    applied = spark.read.parquet(os.path.join(state, "applied"))
-    assert applied.count() == applied.select("dump").distinct().count() == len(dumps)
+    applied = [d for row in versioned.commits(spark, state) if not row["snapshot"] for d in row["labels"]]
+    assert sorted(applied) == dumps
 
 
 def test_monthly_dumps_quarantine_every_bad_line_once(spark, scratch_dir):
@@ -50,5 +51,30 @@ def test_monthly_dumps_quarantine_every_bad_line_once(spark, scratch_dir):
     state = os.path.join(scratch_dir, "c")
     jobs.monthly_dump_upsert(lines, state, dumps_per_commit=30)
     jobs.monthly_dump_upsert(lines, state)
-    kept = spark.read.parquet(os.path.join(state, "quarantine")).drop("version")
+    # A run stopped before its log row leaves files that do not count.
+    dumps.quarantine_lines(lines).write.parquet(os.path.join(state, "quarantine", "stopped"))
+    kept = jobs.quarantined_lines(spark, state)
     assert _rows(kept) == _rows(dumps.quarantine_lines(lines))
+
+
+def test_snapshots_and_unreadable_logs(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 3)
+    state = os.path.join(scratch_dir, "d")
+    for i in range(8):
+        rows = [(f"n{j}", i, f"v{i}") for j in range(i, i + 3)]
+        current = jobs.upsert_latest(spark.createDataFrame(rows, "name string, retrieved_on int, v string"), state)
+    assert _rows(current) == sorted((f"n{j}", min(j, 7), f"v{min(j, 7)}") for j in range(10))
+    with open(os.path.join(state, "log", "part-broken.parquet"), "w") as f:
+        f.write("made up: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        jobs.upsert_latest(spark.createDataFrame([("x", 1, "v")], "name string, retrieved_on int, v string"), state)
+
+
+def test_queries_keep_their_state(spark, scratch_dir):
+    base, state = data_dir("sf0.001"), os.path.join(scratch_dir, "e")
+    first = _rows(queries.monthly_dump_upsert(spark, base, state=state))
+    log = versioned.commits(spark, state)
+    assert _rows(queries.monthly_dump_upsert(spark, base, state=state)) == first
+    assert versioned.commits(spark, state) == log
+    runs = [queries.load_or_train_recommender(spark, base, state=os.path.join(state, "model")).first() for _ in range(2)]
+    assert [r.trained for r in runs] == [True, False]

@@ -30,6 +30,21 @@ def available() -> dict:
     return out
 
 
+def options(pairs: list[str]) -> dict:
+    """Query parameters from NAME=VALUE texts; `words` and `years` are lists."""
+    def value(name: str, text: str):
+        if name in ("words", "years"):
+            return [value("", part) for part in text.split(",")]
+        for kind in (int, float):
+            try:
+                return kind(text)
+            except ValueError:
+                pass
+        return text
+
+    return {name: value(name, text) for name, _, text in (pair.partition("=") for pair in pairs)}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="threadscope")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding the forum tables")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="options",
+                     help="a parameter of the query, such as state=/folder, k=5, years=2006,2007 or words=a,b")
     args = parser.parse_args(argv)
     found = available()
     if args.command == "list":
@@ -50,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"threadscope-{args.query}").getOrCreate()
-    sinks.write_result(found[args.query](spark, args.tables), args.out, args.format)
+    sinks.write_result(found[args.query](spark, args.tables, **options(args.options)), args.out, args.format)
     return 0
 
 

@@ -36,7 +36,7 @@ def utc_hour(t: str | Column) -> Column:
 def utc_day_number(t: str | Column) -> Column:
     """Days since 1970-01-01 (floor division), null when out of date range."""
     t = _col(t)
-    days = (t - F.pmod(t, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
+    days = F.try_subtract(t, F.pmod(t, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
     return days.try_cast("int")
 
 
@@ -62,9 +62,9 @@ def utc_weekday(t: str | Column) -> Column:
 
 
 def hour_window_start(t: str | Column) -> Column:
-    """Epoch second rounded down to a multiple of one hour."""
+    """Epoch second rounded down to a multiple of one hour, null when out of range."""
     t = _col(t)
-    return t - F.pmod(t, F.lit(SECONDS_PER_HOUR))
+    return F.try_subtract(t, F.pmod(t, F.lit(SECONDS_PER_HOUR)))
 
 
 def truncated_long(x: str | Column) -> Column:

@@ -138,8 +138,9 @@ def top_rated_report(ratings: DataFrame, k: int = 3) -> DataFrame:
     """
     w = Window.partitionBy("author").orderBy(F.col("rating").desc(), F.col("community").asc())
     top = (known_ratings(ratings)
-           .withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
-           .where(F.col("rank") < k))
+           .withColumn("rank", F.row_number().over(w))
+           .where(F.col("rank") <= k)
+           .withColumn("rank", (F.col("rank") - 1).cast("int")))
     return report_text(top, ["author"])
 
 

@@ -2,8 +2,8 @@
 
 Each is a single pass over the posts with a bounded-size summary per
 group where the stated bound allows one: quantile summaries for
-percentiles and Bernoulli sampling for means. Distinct authors and
-community shares are counted exactly, which meets any error bound.
+percentiles, distinct-value sketches for authors and Bernoulli sampling
+for means. Community shares are counted exactly, which meets any error bound.
 """
 
 from __future__ import annotations
@@ -18,19 +18,15 @@ from threadscope.session import checkpoint
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_authors_per_community(posts: DataFrame, rsd: float | None = None) -> DataFrame:
-    """(community, authors_est): distinct non-null authors per community.
+def distinct_authors_per_community(posts: DataFrame, lg_size: int = 15) -> DataFrame:
+    """(community, authors_est): distinct non-null authors per community, within about 1%.
 
-    Counted exactly by default: a sketch cannot promise a relative bound
-    for small groups, where two of a dozen authors sharing a register
-    already costs 8%. The exact count is a two-stage aggregate that
-    de-duplicates (community, author) pairs map-side. Pass `rsd` to use
-    the HyperLogLog++ sketch instead, for large groups only.
+    The sketch keeps the values themselves while a group is small, so
+    small communities are counted exactly, and never exceeds a fixed size.
     """
-    scoped = posts.where(F.col("community").isNotNull()).groupBy("community")
-    if rsd is None:
-        return scoped.agg(F.countDistinct("author").cast("double").alias("authors_est"))
-    return scoped.agg(F.approx_count_distinct("author", rsd).cast("double").alias("authors_est"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("author", F.lit(lg_size)))
+    return (posts.where(F.col("community").isNotNull()).groupBy("community")
+            .agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("authors_est")))
 
 
 def hourly_score_quantiles(posts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -38,8 +38,13 @@ def score_changes_on_recrawl(comments: DataFrame) -> DataFrame:
 
 
 def dump_line_duplicates(lines: DataFrame) -> DataFrame:
-    """(line, copies, first_line_no, dumps) for line texts stored more than once."""
-    return (lines.groupBy("line")
+    """(line, copies, first_line_no, dumps) for line texts stored more than once.
+
+    Hashes are counted first, so only lines sharing one are grouped by text.
+    """
+    hashed = lines.withColumn("_hash", F.xxhash64("line"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return (hashed.join(repeated, "_hash", "left_semi").groupBy("line")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"),
                  F.countDistinct("dump").alias("dumps"))
             .where(F.col("copies") >= 2))

@@ -29,13 +29,9 @@ from pyspark.sql import functions as F
 from threadscope.operators.affinity import (
     author_ids, community_ids, dense_index, encode_ratings, merged_ratings,
 )
+from threadscope.session import checkpoint
+from threadscope.sources.tables import read_written
 
-# A ranking table smaller than this many rows is broadcast to the
-# requests; above it the join shuffles on (order, position) instead.
-BROADCAST_RANK_ROWS = 2_000_000
-# Up to this many positions per order are taken with a distributed
-# top-k (`orderBy().limit()`); more are numbered with `dense_index`.
-TOP_K_POSITIONS = 100_000
 _LEVEL = StorageLevel.MEMORY_AND_DISK
 
 
@@ -50,8 +46,12 @@ class RecommenderBundle:
 
 def train_recommender(ratings: DataFrame, rank: int = 1, max_iter: int = 5, reg: float = 0.01,
                       seed: int = 42) -> ALSModel:
-    """Fit explicit-feedback ALS to (author_id, community_id, rating)."""
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=False, seed=seed,
+    """Fit explicit-feedback ALS to (author_id, community_id, rating).
+
+    Ratings are dealt over as many blocks as a shuffle has partitions.
+    """
+    blocks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=False, seed=seed,
               userCol="author_id", itemCol="community_id", ratingCol="rating",
               nonnegative=False, coldStartStrategy="drop")
     data = ratings.select("author_id", "community_id", F.col("rating").cast("float").alias("rating"))
@@ -72,6 +72,8 @@ def build_recommender(posts: DataFrame, rank: int = 1, max_iter: int = 5, reg: f
     communities = community_ids(ratings).persist(_LEVEL)
     encoded = encode_ratings(ratings, authors, communities).persist(_LEVEL)
     model = train_recommender(encoded, rank, max_iter, reg, seed)
+    for table in (encoded, communities, authors, ratings):
+        table.unpersist()
     return RecommenderBundle(model, authors, communities)
 
 
@@ -93,14 +95,15 @@ def save_recommender(bundle: RecommenderBundle, path: str) -> str:
     return base
 
 
-def latest_complete_version(spark: SparkSession, path: str) -> str | None:
-    """The newest version with a manifest row, or None when there is none."""
-    try:
-        rows = (spark.read.parquet(os.path.join(path, "manifest"))
-                .orderBy(F.col("version").desc()).limit(1).collect())
-    except Exception:
+def latest_complete_version(spark: SparkSession, path: str, rank: int | None = None) -> str | None:
+    """The newest version with a manifest row (of the given rank), or None when there is none."""
+    manifest = read_written(spark, os.path.join(path, "manifest"), "version string, saved_at string, rank int")
+    if manifest is None:
         return None
-    return rows[0]["version"] if rows else None
+    if rank is not None:
+        manifest = manifest.where(F.col("rank") == rank)
+    last = manifest.orderBy(F.col("version").desc()).first()
+    return last["version"] if last else None
 
 
 def load_recommender(spark: SparkSession, path: str, version: str | None = None) -> RecommenderBundle:
@@ -118,14 +121,15 @@ def load_recommender(spark: SparkSession, path: str, version: str | None = None)
 
 def load_or_train(posts: DataFrame, path: str, refresh: bool = False, rank: int = 1,
                   max_iter: int = 5, reg: float = 0.01, seed: int = 42) -> tuple[RecommenderBundle, bool]:
-    """Reuse the newest complete save, or build, train and save a new one.
+    """Reuse the newest complete save of this rank, or build, train and save a new one.
 
     Returns the bundle and whether it was trained in this call. A save
     that stopped before its manifest row is never loaded.
     """
     spark = posts.sparkSession
-    if not refresh and latest_complete_version(spark, path) is not None:
-        return load_recommender(spark, path), False
+    version = None if refresh else latest_complete_version(spark, path, rank)
+    if version is not None:
+        return load_recommender(spark, path, version), False
     bundle = build_recommender(posts, rank, max_iter, reg, seed)
     save_recommender(bundle, path)
     return bundle, True
@@ -138,23 +142,19 @@ def _factor(df: DataFrame, id_col: str, out: str) -> DataFrame:
     return df.select(F.col("id").alias(id_col), F.col("features")[0].cast("double").alias(out))
 
 
-def _rank_one_orders(bundle: RecommenderBundle, positions: int) -> DataFrame:
-    """(desc, pos, community_id, v): the first `positions` of both community orders.
+def _require_rank_one(bundle: RecommenderBundle) -> None:
+    if bundle.model.rank != 1:
+        raise ValueError(f"this report needs a rank-1 model, not rank {bundle.model.rank}")
 
-    A small prefix is a distributed top-k: each partition keeps its best
-    `positions` rows and only those are merged and numbered. A long one
-    is numbered across partitions with `dense_index`.
-    """
-    items = _factor(bundle.model.itemFactors, "community_id", "v")
+
+def _rank_one_orders(bundle: RecommenderBundle, positions: int) -> DataFrame:
+    """(desc, pos, community, v): the first `positions` of both community orders, by name."""
+    items = decode_communities(_factor(bundle.model.itemFactors, "community_id", "v"), bundle.community_ids)
     out = None
     for desc in (True, False):
         order = [F.col("v").desc() if desc else F.col("v").asc(), F.col("community_id").asc()]
-        if positions <= TOP_K_POSITIONS:
-            top = items.orderBy(*order).limit(positions)
-            ranked = top.withColumn("pos", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
-        else:
-            ranked = dense_index(items, order, "pos").where(F.col("pos") < positions)
-        ranked = ranked.withColumn("desc", F.lit(desc))
+        ranked = (dense_index(items, order, "pos").where(F.col("pos") < positions)
+                  .select(F.lit(desc).alias("desc"), "pos", "community", "v"))
         out = ranked if out is None else out.unionByName(ranked)
     return out
 
@@ -177,14 +177,11 @@ def recommend(bundle: RecommenderBundle, requests: DataFrame) -> DataFrame:
     n_items = bundle.model.itemFactors.count()
     wanted = valid.select(*keys, "author", "author_id", "u",
                           F.least(F.col("n").cast("long"), F.lit(n_items)).alias("take"))
-    wanted = wanted.persist(_LEVEL)
     max_take = wanted.agg(F.max("take")).first()[0] or 0
     orders = _rank_one_orders(bundle, int(max_take))
-    if 2 * max_take <= BROADCAST_RANK_ROWS:
-        orders = F.broadcast(orders)
     slots = wanted.select(*keys, "author", "u", (F.col("u") >= 0).alias("desc"),
                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("take") - 1)).alias("pos"))
-    recs = decode_communities(slots.join(orders, ["desc", "pos"]), bundle.community_ids)
+    recs = slots.join(orders, ["desc", "pos"])
     return recs.select(*keys, "author", F.col("pos").cast("int").alias("rank"), "community",
                        (F.col("u") * F.col("v")).alias("score"))
 
@@ -221,8 +218,9 @@ def factor_neighbours(bundle: RecommenderBundle, k: int = 10) -> DataFrame:
     that order once and joining on positions within k avoids comparing
     every pair of communities.
     """
+    _require_rank_one(bundle)
     items = _factor(bundle.model.itemFactors, "community_id", "v")
-    ordered = dense_index(items, [F.col("v").asc(), F.col("community_id").asc()], "pos").persist(_LEVEL)
+    ordered = dense_index(items, [F.col("v").asc(), F.col("community_id").asc()], "pos")
     named = ordered.join(bundle.community_ids, "community_id").select("pos", "v", "community")
     offsets = [o for o in range(-k, k + 1) if o != 0]
     near = named.select("pos", "v", "community",
@@ -246,12 +244,11 @@ def holdout_error(posts: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     counted apart as `unscored`.
     """
     ratings = merged_ratings(posts.select("name", "author", "community")).persist(_LEVEL)
-    authors = author_ids(ratings).persist(_LEVEL)
-    communities = community_ids(ratings).persist(_LEVEL)
-    encoded = encode_ratings(ratings, authors, communities)
+    encoded = encode_ratings(ratings, author_ids(ratings), community_ids(ratings))
     bucket = F.pmod(F.xxhash64("author_id", "community_id", F.lit(seed)), F.lit(10_000))
-    tagged = encoded.withColumn(
-        "split", F.when(bucket < F.lit(int(test_fraction * 10_000)), "test").otherwise("train")).persist(_LEVEL)
+    tagged = checkpoint(encoded.withColumn(
+        "split", F.when(bucket < F.lit(int(test_fraction * 10_000)), "test").otherwise("train")))
+    ratings.unpersist()
     model = train_recommender(tagged.where(F.col("split") == "train"), rank, max_iter, reg, seed)
     model.setColdStartStrategy("nan")
     scored = model.transform(tagged.select("author_id", "community_id",
@@ -267,6 +264,7 @@ def holdout_error(posts: DataFrame, test_fraction: float = 0.2, seed: int = 42,
 
 def factor_table(bundle: RecommenderBundle) -> DataFrame:
     """(kind, id, key, factor) for every author and community factor of a rank-1 model."""
+    _require_rank_one(bundle)
     users = _factor(bundle.model.userFactors, "author_id", "factor").join(bundle.author_ids, "author_id")
     items = _factor(bundle.model.itemFactors, "community_id", "factor").join(
         bundle.community_ids, "community_id")

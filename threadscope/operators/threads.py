@@ -38,9 +38,6 @@ from threadscope.functions.keywords import DEFAULT_WORDS, body_matches
 from threadscope.session import checkpoint
 
 DEFAULT_MAX_DEPTH = 100
-# A key set at most this large (counted first) is broadcast to the table
-# it filters; a larger one is joined with a shuffle.
-BROADCAST_KEYS = 2_000_000
 
 
 def reply_edges(comments: DataFrame) -> DataFrame:
@@ -67,11 +64,18 @@ def comment_nodes(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS,
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows whose `key` is in `keys`, broadcasting `keys` only when counted small."""
-    keys = checkpoint(keys.select(key).distinct())
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return rows.join(keys, key, "left_semi")
+    """Rows whose `key` is in `keys`; adaptive execution picks the join from the measured sizes."""
+    return rows.join(keys.select(key).distinct(), key, "left_semi")
+
+
+def left_join_where_set(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left join on `key` in which rows without a key get one of their own.
+
+    Rows hold a unique `name`. Null keys would all go to one task; the
+    stand-ins spread evenly and, starting with a zero character, match nothing.
+    """
+    keyed = rows.withColumn("_key", F.coalesce(key, F.concat(F.lit("\0"), "name")))
+    return keyed.join(other.withColumnRenamed(key, "_key"), "_key", "left").drop("_key")
 
 
 def keyword_comments(comments: DataFrame, words: Iterable[str] = DEFAULT_WORDS,
@@ -108,7 +112,7 @@ def _levels(edges: DataFrame, seeds: DataFrame, max_depth: int) -> DataFrame:
     """
     rounds = max(1, int(max_depth).bit_length())
     known = edges.select(F.col("name").alias("parent_id"), F.lit(True).alias("_known"))
-    state = (edges.join(known, "parent_id", "left")
+    state = (left_join_where_set(edges, known, "parent_id")
              .join(seeds.select("name", F.lit(0).alias("best")), "name", "left")
              .select("name", "parent_id",
                      F.when(F.col("_known"), F.col("parent_id")).alias("jump"), "best"))
@@ -121,11 +125,13 @@ def _levels(edges: DataFrame, seeds: DataFrame, max_depth: int) -> DataFrame:
         nxt = state.join(offers, "name", "left")
         if k + 1 < rounds:
             further = state.select(F.col("name").alias("jump"), F.col("jump").alias("jump2"))
-            nxt = nxt.join(further, "jump", "left")
+            nxt = left_join_where_set(nxt, further, "jump")
         else:
             nxt = nxt.withColumn("jump2", F.lit(None).cast("string"))
         state = checkpoint(nxt.select("name", "parent_id", F.col("jump2").alias("jump"),
                                       F.least("best", "offer").alias("best")))
+        if state.where(F.col("jump").isNotNull()).isEmpty():
+            break
     return (state.where(F.col("best") <= F.lit(max_depth))
             .select("name", "parent_id", F.col("best").cast("int").alias("first")))
 
@@ -139,7 +145,7 @@ def _resolve_stops(levels: DataFrame, max_depth: int) -> DataFrame:
     Pointer jumping doubles the distance followed in each round.
     """
     par = levels.select(F.col("name").alias("parent_id"), F.col("first").alias("p_first"))
-    linked = levels.join(par, "parent_id", "left")
+    linked = left_join_where_set(levels, par, "parent_id")
     passes = F.col("p_first").isNotNull() & (F.col("p_first") == F.col("first") + 1)
     state = linked.select(
         "name",

@@ -7,9 +7,7 @@ folder it is given.
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 from threadscope.functions.columns import truncated_long, utc_year
 from threadscope.functions.keywords import DEFAULT_WORDS
 from threadscope.operators import activity, affinity, recommender, threads
+from threadscope.plans import versioned
 from threadscope.sources import dumps, sinks
 
 
@@ -84,39 +83,19 @@ def recommendation_job(posts: DataFrame, requests: DataFrame, model_path: str, o
 # --- Current tables kept by upsert -------------------------------------------------------
 
 
-def _commits(spark: SparkSession, state: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(state, "commits"))
-    except Exception:
-        return None
-
-
-def current_table(spark: SparkSession, state: str) -> DataFrame | None:
-    """The newest committed version of a current table, or None before the first commit."""
-    commits = _commits(spark, state)
-    if commits is None:
-        return None
-    last = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
-    return spark.read.parquet(os.path.join(state, "versions", last["version"]))
+def current_table(spark: SparkSession, state: str, key: str = "name", order: str = "retrieved_on") -> DataFrame | None:
+    """The current table under `state`, or None before the first upsert."""
+    return versioned.current(spark, state, lambda rows: activity.latest_versions(rows, key, order))
 
 
 def upsert_latest(batch: DataFrame, state: str, key: str = "name", order: str = "retrieved_on") -> DataFrame:
     """Upsert a batch into the current table under `state`: one row per key, greatest `order`.
 
-    Each call writes a new version and then appends the commit row that
-    makes it current, so a stopped call leaves the previous version in
-    place. Rows equal in key and order are copies, so applying the same
-    batch again, in any split or order, gives the same table.
+    Only the batch is written. Rows equal in key and order are copies, so
+    applying the same batch again, in any split or order, gives the same table.
     """
-    spark = batch.sparkSession
-    current = current_table(spark, state)
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    version = f"v-{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
-    activity.latest_versions(rows, key, order).write.parquet(os.path.join(state, "versions", version))
-    spark.createDataFrame([(version, _dt.datetime.now(_dt.timezone.utc).isoformat())],
-                          "version string, committed_at string") \
-        .write.mode("append").parquet(os.path.join(state, "commits"))
-    return spark.read.parquet(os.path.join(state, "versions", version))
+    versioned.commit(batch, state, lambda rows: activity.latest_versions(rows, key, order))
+    return current_table(batch.sparkSession, state, key, order)
 
 
 # --- Monthly dump loading ----------------------------------------------------------------
@@ -135,54 +114,30 @@ def _latest_posts(rows: DataFrame) -> DataFrame:
             .select("name", *[F.col(f"_v.{c}").alias(c) for c in MONTHLY_COLUMNS if c != "name"]))
 
 
-def _committed(spark: SparkSession, state: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(state, "applied"))
-    except Exception:
-        return None
-
+def monthly_dump_upsert(lines: DataFrame, state: str, dumps_per_commit: int = 12) -> DataFrame:
+    """Apply monthly dumps, oldest first, as upserts by post name into a current posts table.
 
-def monthly_dump_upsert(lines: DataFrame, state: str, dumps_per_commit: int | None = None) -> DataFrame:
-    """Apply monthly dumps as upserts by post name into a current posts table.
-
-    State under `state`: `current/<version>/` tables and an `applied`
-    log of (dump, version). A commit writes a new current version, then
-    appends the applied rows that make it visible, so a job stopped at
-    any point restarts from the last commit and skips dumps already
-    applied. The result does not depend on dump order or repeats,
-    because each name keeps its greatest (retrieved_on, line_no).
-    Bad lines of each commit go to `quarantine/version=<version>/`. Returns the current table.
+    Every `dumps_per_commit` dumps are committed together with their bad
+    lines, so a job stopped at any point goes on after the last commit and
+    skips dumps already applied. The result does not depend on dump order
+    or repeats, because each name keeps its greatest (retrieved_on, line_no).
     """
     spark = lines.sparkSession
-    applied = _committed(spark, state)
-    done = set()
-    version = None
-    if applied is not None:
-        for row in applied.select("dump", "version").collect():
-            done.add(row["dump"])
-        version = applied.orderBy(F.col("committed_at").desc(), F.col("version").desc()) \
-            .select("version").first()["version"]
-    # One row per monthly dump file, so this list is small.
-    pending = sorted(r["dump"] for r in lines.select("dump").distinct().collect()
-                     if r["dump"] not in done)
-    step = dumps_per_commit or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        group = pending[i:i + step]
+    # One row per monthly dump file, so both lists are small.
+    done = {dump for row in versioned.commits(spark, state) for dump in row["labels"]}
+    pending = sorted((r["dump"] for r in lines.select("dump").distinct().collect() if r["dump"] not in done),
+                     key=lambda dump: (dump[-7:], dump))
+    for i in range(0, len(pending), dumps_per_commit):
+        group = pending[i:i + dumps_per_commit]
         batch = lines.where(F.col("dump").isin(group))
-        parsed = dumps.parse_dump_lines(batch).where(F.col("name").isNotNull())
-        incoming = parsed.select(*MONTHLY_COLUMNS)
-        if version is not None:
-            current = spark.read.parquet(os.path.join(state, "current", version))
-            incoming = current.unionByName(incoming)
-        new_version = f"v{i:06d}-{uuid.uuid4().hex[:12]}"
-        _latest_posts(incoming).write.parquet(os.path.join(state, "current", new_version))
-        dumps.quarantine_lines(batch).write.parquet(
-            os.path.join(state, "quarantine", f"version={new_version}"))
-        now = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        spark.createDataFrame([(d, new_version, now) for d in group],
-                              "dump string, version string, committed_at string") \
-            .write.mode("append").parquet(os.path.join(state, "applied"))
-        version = new_version
-    if version is None:
+        posts = dumps.parse_dump_lines(batch).where(F.col("name").isNotNull()).select(*MONTHLY_COLUMNS)
+        versioned.commit(posts, state, _latest_posts, group, {"quarantine": dumps.quarantine_lines(batch)})
+    current = versioned.current(spark, state, _latest_posts)
+    if current is None:
         return spark.createDataFrame([], dumps.parse_dump_lines(lines).select(*MONTHLY_COLUMNS).schema)
-    return spark.read.parquet(os.path.join(state, "current", version))
+    return current
+
+
+def quarantined_lines(spark: SparkSession, state: str) -> DataFrame | None:
+    """The bad lines of every dump applied so far."""
+    return versioned.read_beside(spark, state, "quarantine")

@@ -4,7 +4,9 @@ Every function here takes a SparkSession and the folder holding the
 tables (`forum_comments.parquet`, `forum_submissions.parquet`,
 `dump_lines.parquet`, `recommend_requests.parquet`) and returns a
 DataFrame. Jobs that must write tables write them to a fresh workspace
-beside the session's checkpoint folder and return what they wrote.
+beside the session's checkpoint folder and return what they wrote. Those
+that take a `state` folder keep their tables or model there instead, and a
+later call with the same folder goes on from them.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadscope.functions.keywords import DEFAULT_WORDS
 from threadscope.operators import activity, affinity, approx, quality, recommender, threads
 from threadscope.plans import jobs
 from threadscope.session import checkpoint, workspace
@@ -61,9 +64,9 @@ def dump_line_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return quality.dump_line_duplicates(tables.dump_lines(spark, base))
 
 
-def monthly_dump_upsert(spark: SparkSession, base: str) -> DataFrame:
+def monthly_dump_upsert(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """The current posts table after loading every monthly dump as an upsert."""
-    return jobs.monthly_dump_upsert(tables.dump_lines(spark, base), workspace(spark, "monthly_dump_upsert"))
+    return jobs.monthly_dump_upsert(tables.dump_lines(spark, base), state or workspace(spark, "monthly_dump_upsert"))
 
 
 # --- Score and volume --------------------------------------------------------------------
@@ -162,14 +165,14 @@ def approx_top_communities(spark: SparkSession, base: str) -> DataFrame:
 # --- Crawl quality -----------------------------------------------------------------------
 
 
-def latest_comment_versions(spark: SparkSession, base: str) -> DataFrame:
+def latest_comment_versions(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Upsert the crawled comments into a current-comments table and return it."""
-    return jobs.upsert_latest(tables.comments(spark, base), workspace(spark, "current_comments"))
+    return jobs.upsert_latest(tables.comments(spark, base), state or workspace(spark, "current_comments"))
 
 
-def latest_submission_versions(spark: SparkSession, base: str) -> DataFrame:
+def latest_submission_versions(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Upsert the crawled submissions into a current-submissions table and return it."""
-    return jobs.upsert_latest(tables.submissions(spark, base), workspace(spark, "current_submissions"))
+    return jobs.upsert_latest(tables.submissions(spark, base), state or workspace(spark, "current_submissions"))
 
 
 def removed_content_by_community(spark: SparkSession, base: str) -> DataFrame:
@@ -195,25 +198,26 @@ def reply_edges(spark: SparkSession, base: str) -> DataFrame:
     return threads.reply_edges(tables.comments(spark, base, ["name", "parent_id"]))
 
 
-def keyword_comments(spark: SparkSession, base: str) -> DataFrame:
+def keyword_comments(spark: SparkSession, base: str, words=DEFAULT_WORDS) -> DataFrame:
     """Comments whose single-line body contains a keyword: the seeds of the keyword depth walk."""
-    return threads.keyword_comments(tables.comments(spark, base, ["name", "parent_id", "body"]))
+    return threads.keyword_comments(tables.comments(spark, base, ["name", "parent_id", "body"]), words)
 
 
-def keyword_comments_any_line(spark: SparkSession, base: str) -> DataFrame:
+def keyword_comments_any_line(spark: SparkSession, base: str, words=DEFAULT_WORDS) -> DataFrame:
     """Comments whose body contains a keyword on any line."""
-    return threads.keyword_comments(tables.comments(spark, base, ["name", "parent_id", "body"]),
+    return threads.keyword_comments(tables.comments(spark, base, ["name", "parent_id", "body"]), words,
                                     single_line_only=False)
 
 
-def keyword_count(spark: SparkSession, base: str) -> DataFrame:
+def keyword_count(spark: SparkSession, base: str, words=DEFAULT_WORDS) -> DataFrame:
     """Number of distinct keyword seed comments."""
-    return threads.keyword_count(tables.comments(spark, base, ["name", "body"]))
+    return threads.keyword_count(tables.comments(spark, base, ["name", "body"]), words)
 
 
-def ancestor_walk(spark: SparkSession, base: str) -> DataFrame:
+def ancestor_walk(spark: SparkSession, base: str, words=DEFAULT_WORDS,
+                  max_depth: int = threads.DEFAULT_MAX_DEPTH) -> DataFrame:
     """For every keyword seed, the round in which its walk up the reply chain stops."""
-    _, walks = threads.keyword_walks(tables.comments(spark, base))
+    _, walks = threads.keyword_walks(tables.comments(spark, base), words, max_depth)
     return walks
 
 
@@ -226,29 +230,34 @@ def true_reply_depth(spark: SparkSession, base: str) -> DataFrame:
     return threads.true_reply_depth(scope.select("name", "parent_id"), seeds)
 
 
-def depth_histogram(spark: SparkSession, base: str) -> DataFrame:
+def depth_histogram(spark: SparkSession, base: str, words=DEFAULT_WORDS,
+                    max_depth: int = threads.DEFAULT_MAX_DEPTH) -> DataFrame:
     """Keyword seeds stopping in each walk round, zero-filled from round 1 to the last round."""
-    _, walks = threads.keyword_walks(tables.comments(spark, base))
-    return threads.depth_histogram(checkpoint(walks))
+    _, walks = threads.keyword_walks(tables.comments(spark, base), words, max_depth)
+    return threads.depth_histogram(checkpoint(walks), max_depth)
 
 
-def keyword_reply_distance(spark: SparkSession, base: str) -> DataFrame:
+def keyword_reply_distance(spark: SparkSession, base: str, words=DEFAULT_WORDS,
+                           max_depth: int = threads.DEFAULT_MAX_DEPTH) -> DataFrame:
     """The keyword depth job: writes the walks, the histogram and the one-row summary."""
-    out = jobs.keyword_depth_job(tables.comments(spark, base), workspace(spark, "keyword_reply_distance"))
+    out = jobs.keyword_depth_job(tables.comments(spark, base), workspace(spark, "keyword_reply_distance"),
+                                 words, max_depth)
     return out["summary"]
 
 
-def keyword_distance_by_community(spark: SparkSession, base: str) -> DataFrame:
+def keyword_distance_by_community(spark: SparkSession, base: str, words=DEFAULT_WORDS,
+                                  max_depth: int = threads.DEFAULT_MAX_DEPTH) -> DataFrame:
     """Keyword walk results per seed community."""
     comments = tables.comments(spark, base)
-    _, walks = threads.keyword_walks(comments)
+    _, walks = threads.keyword_walks(comments, words, max_depth)
     return threads.keyword_distance_by(comments, checkpoint(walks), "community")
 
 
-def keyword_distance_by_year(spark: SparkSession, base: str) -> DataFrame:
+def keyword_distance_by_year(spark: SparkSession, base: str, words=DEFAULT_WORDS,
+                             max_depth: int = threads.DEFAULT_MAX_DEPTH) -> DataFrame:
     """Keyword walk results per UTC year of the seed comment."""
     comments = tables.comments(spark, base)
-    _, walks = threads.keyword_walks(comments)
+    _, walks = threads.keyword_walks(comments, words, max_depth)
     return threads.keyword_distance_by(comments, checkpoint(walks), "year")
 
 
@@ -358,22 +367,27 @@ def train_recommender(spark: SparkSession, base: str) -> DataFrame:
     return recommender.factor_table(saved)
 
 
-def load_or_train_recommender(spark: SparkSession, base: str) -> DataFrame:
+def load_or_train_recommender(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Train on first use, then reuse the complete save; returns both runs' model facts."""
-    path = workspace(spark, "load_or_train_recommender")
+    path = state or workspace(spark, "load_or_train_recommender")
     posts = _activity(spark, base)
     first, trained_first = recommender.load_or_train(posts, path)
     second, trained_second = recommender.load_or_train(posts, path)
-    factors = recommender.factor_table(second).count()
-    rows = [("first", trained_first, first.model.rank, factors),
-            ("second", trained_second, second.model.rank, factors)]
+    rows = [(run, trained, bundle.model.rank, recommender.factor_table(bundle).count())
+            for run, trained, bundle in (("first", trained_first, first), ("second", trained_second, second))]
     return spark.createDataFrame(rows, "run string, trained boolean, rank int, factors long")
 
 
-def recommend_top_n(spark: SparkSession, base: str) -> DataFrame:
-    """For each servable request, the n communities with the highest predicted rating."""
+def recommend_top_n(spark: SparkSession, base: str, author: str | None = None, n: int = 10) -> DataFrame:
+    """For each servable request, the n communities with the highest predicted rating.
+
+    With `author`, that author's `n` communities instead of the stored requests.
+    """
     bundle = recommender.build_recommender(_activity(spark, base))
-    requests = tables.recommend_requests(spark, base, ["request_id", "author", "n"])
+    if author is None:
+        requests = tables.recommend_requests(spark, base, ["request_id", "author", "n"])
+    else:
+        requests = spark.createDataFrame([(0, author, n)], "request_id long, author string, n int")
     return recommender.recommend(bundle, requests)
 
 
@@ -383,11 +397,11 @@ def recommend_for_all_authors(spark: SparkSession, base: str, n: int = 10) -> Da
     return recommender.recommend_for_all(bundle, n)
 
 
-def community_recommendations(spark: SparkSession, base: str) -> DataFrame:
+def community_recommendations(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """The recommender job: model saved with a manifest, reports written per request."""
     out = workspace(spark, "community_recommendations")
     return jobs.recommendation_job(_activity(spark, base), tables.recommend_requests(spark, base),
-                                   os.path.join(out, "model"), os.path.join(out, "reports"))
+                                   os.path.join(state or out, "model"), os.path.join(out, "reports"))
 
 
 def similar_communities(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 COMMENT_COLUMNS = (
@@ -29,6 +30,19 @@ def table_path(base_dir: str, table: str) -> str:
     return os.path.join(base_dir, f"{table}.parquet")
 
 
+def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A table written earlier by a job, or None when nothing was written there yet.
+
+    Any other failure is raised: an unreadable table is not an empty one.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, base_dir: str, table: str,
                columns: Sequence[str] | None = None) -> DataFrame:
     """Read one Parquet table, keeping only `columns` when given."""

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from threadscope.sources.tables import read_written
+
 
 def exact_glob(base_dir: str, table: str) -> str:
     """A glob matching only `<base_dir>/<table>.parquet` (file or folder).
@@ -76,9 +78,8 @@ def _snapshots(path: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> tuple[int, str] | None:
-    try:
-        marks = spark.read.parquet(os.path.join(_snapshots(path), "commits"))
-    except Exception:
+    marks = read_written(spark, os.path.join(_snapshots(path), "commits"), "upto bigint, folder string")
+    if marks is None:
         return None
     if upto is not None:
         marks = marks.where(F.col("upto") <= F.lit(upto))
@@ -108,11 +109,10 @@ def current_from_changes(spark: SparkSession, path: str, keys: Sequence[str],
     whole folders and a read never scans the log from its start once a
     snapshot exists.
     """
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    log = read_written(spark, path)
+    if log is None:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no change log at {path}")
         return spark.createDataFrame([], schema)
     base = _latest_snapshot(spark, path, upto)
     if upto is not None:

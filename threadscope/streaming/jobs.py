@@ -22,6 +22,7 @@ from threadscope.operators import threads
 from threadscope.operators.activity import latest_versions
 from threadscope.session import checkpoint
 from threadscope.sources import dumps
+from threadscope.sources.tables import read_written
 from threadscope.streaming.engine import change_log_writer, current_from_changes, run_until_caught_up
 
 
@@ -188,9 +189,8 @@ def keyword_reply_distance(comments: DataFrame, out: str, words: Iterable[str] =
          .write.mode("append").parquet(summary_log))
 
     run_until_caught_up(comments.writeStream.foreachBatch(refresh), _ckpt(out, "walk"), once)
-    try:
-        log = spark.read.parquet(summary_log)
-    except Exception:
+    log = read_written(spark, summary_log)
+    if log is None:
         return spark.createDataFrame([(0, 0, 0, None)],
                                      "matched bigint, stopped bigint, capped bigint, mean_distance double")
     last = log.agg(F.max("batch_id")).first()[0]
