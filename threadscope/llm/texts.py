@@ -127,7 +127,7 @@ class SpanTable:
     anew beyond `limit` spans, so a long-lived worker's memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[Sequence[int]]], limit: int = 3_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[Sequence[int]]], limit: int = 1_000_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
