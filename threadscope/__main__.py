@@ -1,9 +1,11 @@
-"""Command line: run one query over a folder of tables and write its result.
+"""Command line: run a query over a folder of tables, or a job over raw dumps.
 
     python -m threadscope list
     python -m threadscope run hourly_mean_score_posts --tables /data/forum --out /results/hourly
     spark-submit --py-files threadscope.zip threadscope/__main__.py run keyword_reply_distance \\
         --tables hdfs:///data/forum --out hdfs:///results/keyword --format json
+    python -m threadscope dumps keyword_depth --out /results/depth --set comments=/dumps/comments \\
+        --set words=cat,dog --set max_depth=20
 
 The session comes from `SparkSession.builder.getOrCreate()`, so master,
 checkpoint folder and tuning come from spark-submit or spark-defaults.
@@ -15,15 +17,19 @@ import argparse
 import inspect
 import sys
 
-from threadscope.plans import queries
+from threadscope.plans import dump_jobs, queries
 from threadscope.sources import sinks
 from threadscope.streaming import queries as streaming_queries
 
 
-def available() -> dict:
-    """Query name to function of (spark, tables_dir), batch and streaming."""
+#: Parameters holding whole numbers, and those holding lists; all others are texts.
+NUMBERS, LISTS = ("n", "k", "max_depth", "years"), ("words", "years")
+
+
+def available(*modules) -> dict:
+    """Name to function for the public functions of the modules (default: all queries over tables)."""
     out = {}
-    for module in (queries, streaming_queries):
+    for module in modules or (queries, streaming_queries):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 out[name] = fn
@@ -31,43 +37,50 @@ def available() -> dict:
 
 
 def options(pairs: list[str]) -> dict:
-    """Query parameters from NAME=VALUE texts; `words` and `years` are lists."""
-    def value(name: str, text: str):
-        if name in ("words", "years"):
-            return [value("", part) for part in text.split(",")]
-        for kind in (int, float):
-            try:
-                return kind(text)
-            except ValueError:
-                pass
-        return text
-
-    return {name: value(name, text) for name, _, text in (pair.partition("=") for pair in pairs)}
+    """Parameters from NAME=VALUE texts."""
+    found = {}
+    for name, _, text in (pair.partition("=") for pair in pairs):
+        kind = int if name in NUMBERS else str
+        found[name] = [kind(part) for part in text.split(",")] if name in LISTS else kind(text)
+    return found
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="threadscope")
     sub = parser.add_subparsers(dest="command", required=True)
-    sub.add_parser("list", help="list the queries")
+    sub.add_parser("list", help="list the queries and the jobs over raw dumps")
     run = sub.add_parser("run", help="run a query and write its result")
+    raw = sub.add_parser("dumps", help="run a job over JSON Lines dumps; it writes its results itself")
     run.add_argument("query")
     run.add_argument("--tables", required=True, help="folder holding the forum tables")
-    run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="options",
-                     help="a parameter of the query, such as state=/folder, k=5, years=2006,2007 or words=a,b")
+    raw.add_argument("query", metavar="job")
+    for command in (run, raw):
+        command.add_argument("--out", required=True, help="where to write the result")
+        command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="options",
+                             help="a parameter, such as state=/folder, k=5, years=2006,2007 or words=a,b")
     args = parser.parse_args(argv)
-    found = available()
+    over_tables, over_dumps = available(), available(dump_jobs)
     if args.command == "list":
-        for name, fn in sorted(found.items()):
-            print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
+        for title, found in (("run", over_tables), ("dumps", over_dumps)):
+            for name, fn in sorted(found.items()):
+                print(f"{title} {name}: {fn.__doc__.strip().splitlines()[0]}")
         return 0
+    found = over_tables if args.command == "run" else over_dumps
     if args.query not in found:
-        parser.error(f"unknown query {args.query!r}; see `list`")
+        parser.error(f"unknown name {args.query!r}; see `list`")
+    parameters = options(args.options)
+    try:
+        inspect.signature(found[args.query]).bind(None, None, **parameters)
+    except TypeError as e:
+        parser.error(f"{args.query}: {e}")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"threadscope-{args.query}").getOrCreate()
-    sinks.write_result(found[args.query](spark, args.tables, **options(args.options)), args.out, args.format)
+    if args.command == "run":
+        sinks.write_result(found[args.query](spark, args.tables, **parameters), args.out, args.format)
+    else:
+        found[args.query](spark, args.out, **parameters)
     return 0
 
 

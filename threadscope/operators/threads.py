@@ -284,11 +284,13 @@ def seed_scope(nodes: DataFrame) -> DataFrame:
 
     `nodes` has (name, parent_id, link_id, is_seed). A walk climbs parent
     links, which stay inside a thread, so the threads holding a seed are
-    enough, except where corrupt rows link across threads. Those are
+    enough, except where corrupt rows link across threads (rows without a
+    link_id count as one thread). Those are
     found exactly: while some node in scope has a parent that is a name
     outside it, that parent's thread joins the scope. Walks over the
     scope then equal walks over the whole table.
     """
+    nodes = nodes.withColumn("link_id", F.coalesce("link_id", F.lit("")))
     threads = checkpoint(nodes.where(F.col("is_seed")).select("link_id").distinct())
     homes = nodes.select(F.col("name").alias("parent_id"), F.col("link_id").alias("p_link"))
     while True:

@@ -44,27 +44,30 @@ def keyword_depth_job(comments: DataFrame, output: str, words: Iterable[str] = D
             for name in ("walks", "histogram", "summary")}
 
 
-def year_archive_lines(lines: DataFrame, years: Iterable[int] = (2006,)) -> DataFrame:
-    """(year, line) for submission dump lines created in the chosen UTC years.
+def lines_in_years(lines: DataFrame, years: Iterable[int] = (2006,)) -> DataFrame:
+    """(year, line) for the dump lines created in the chosen UTC years.
 
-    Lines are kept exactly as stored, repeats included; comment dumps
-    are not read, and lines that are not JSON objects or lack a usable
-    created_utc fall in no year.
+    Lines are kept exactly as stored, repeats included. Lines that are not
+    JSON objects or lack a usable created_utc fall in no year.
     """
     years = [int(y) for y in years]
-    subs = lines.where(F.col("dump").startswith("submissions_"))
-    parsed = dumps.with_records(subs, "line", ("created_utc",)).where(F.col("_ok"))
+    parsed = dumps.with_records(lines, "line", ("created_utc",)).where(F.col("_ok"))
     t = truncated_long(F.col("_rec.created_utc"))
     return (parsed.select(utc_year(t).alias("year"), "line")
             .where(F.col("year").isin(years)))
 
 
-def year_archive_job(lines: DataFrame, output: str, years: Iterable[int] = (2006,)) -> DataFrame:
-    """Write the chosen years as gzip text under `year=YYYY` folders, in one pass."""
-    sinks.write_year_archive(year_archive_lines(lines, years), output)
+def archive_lines(lines: DataFrame, output: str, years: Iterable[int] = (2006,)) -> DataFrame:
+    """Write the lines of the chosen years as gzip text under `year=YYYY` folders, in one pass."""
+    sinks.write_year_archive(lines_in_years(lines, years), output)
     return sinks.read_year_archive(lines.sparkSession, output, years)
 
 
+def year_archive_job(lines: DataFrame, output: str, years: Iterable[int] = (2006,)) -> DataFrame:
+    """Archive the chosen years of the submission dumps; comment dumps are not read."""
+    return archive_lines(lines.where(F.col("dump").startswith("submissions_")), output, years)
+
+
 def recommendation_job(posts: DataFrame, requests: DataFrame, model_path: str, output: str,
                        refresh: bool = False) -> DataFrame:
     """Serve recommendation requests with text reports, reusing a complete saved model.

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMENT_COLUMNS = (
     "name", "parent_id", "link_id", "author", "community", "body", "score",
@@ -30,7 +31,7 @@ def table_path(base_dir: str, table: str) -> str:
     return os.path.join(base_dir, f"{table}.parquet")
 
 
-def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_written(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """A table written earlier by a job, or None when nothing was written there yet.
 
     Any other failure is raised: an unreadable table is not an empty one.

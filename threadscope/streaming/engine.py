@@ -17,10 +17,11 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from threadscope.sources.tables import read_written
@@ -44,7 +45,30 @@ def table_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, once: bool = True):
+@dataclass(frozen=True)
+class Running:
+    """A streaming job at work: its queries and, from `result()`, its table as of now."""
+
+    queries: tuple[StreamingQuery, ...]
+    result: Callable[[], DataFrame]
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def outcome(queries: Sequence[StreamingQuery], result: Callable[[], DataFrame], once: bool) -> DataFrame | Running:
+    """The result table of a job that has caught up, or the handle of one that goes on."""
+    return result() if once else Running(tuple(queries), result)
+
+
+def appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a file sink has written so far."""
+    rows = read_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Start a query with its checkpoint; with `once`, process what is there and stop."""
     writer = writer.option("checkpointLocation", checkpoint)
     if once:

@@ -1,9 +1,10 @@
 """Streaming versions of the jobs: results kept current as posts arrive.
 
 Each function starts one or more Structured Streaming queries over
-already-built input streams, writes under `out`, and (with `once`)
-returns the result table after all available input is processed. Run
-again with the same `out`, a job resumes from its checkpoints.
+already-built input streams and writes under `out`. With `once` it
+processes all available input and returns the result table; otherwise
+it returns a `Running` handle at once. Run again with the same `out`, a
+job resumes from its checkpoints.
 """
 
 from __future__ import annotations
@@ -15,16 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.columns import (
-    activity_weight, hour_window_start, truncated_long, utc_hour, utc_year,
+    activity_weight, hour_window_start, safe_ratio, truncated_long, utc_hour, utc_year,
 )
 from threadscope.functions.keywords import DEFAULT_WORDS, body_matches
 from threadscope.operators import threads
 from threadscope.operators.activity import latest_versions
 from threadscope.session import checkpoint
 from threadscope.sources import dumps
-from threadscope.sources.tables import read_written
-from threadscope.streaming.engine import change_log_writer, current_from_changes, run_until_caught_up
-
+from threadscope.streaming.engine import (
+    Running, appended, change_log_writer, current_from_changes, outcome, run_until_caught_up,
+)
 
 # Change logs get a snapshot of the current table every this many batches.
 SNAPSHOT_EVERY = 50
@@ -34,34 +35,38 @@ def _ckpt(out: str, name: str) -> str:
     return os.path.join(out, "_checkpoints", name)
 
 
-def hourly_mean_score(comments: DataFrame, out: str, once: bool = True) -> DataFrame:
+def hourly_mean_score(comments: DataFrame, out: str, once: bool = True) -> DataFrame | Running:
     """Running (hour, posts, avg_score); per-hour count and sum are the query's state."""
     spark = comments.sparkSession
     scored = comments.where(F.col("created_utc").isNotNull() & F.col("score").isNotNull())
     sums = (scored.groupBy(utc_hour("created_utc").alias("hour"))
             .agg(F.count(F.lit(1)).alias("posts"), F.sum("score").alias("total")))
     log = os.path.join(out, "changes")
-    run_until_caught_up(sums.writeStream.outputMode("update")
-                        .foreachBatch(change_log_writer(log, ["hour"], SNAPSHOT_EVERY)),
-                        _ckpt(out, "hourly"), once)
-    current = current_from_changes(spark, log, ["hour"],
-                                   schema="hour int, posts bigint, total bigint")
-    return current.select("hour", "posts", (F.col("total") / F.col("posts")).alias("avg_score"))
+    query = run_until_caught_up(sums.writeStream.outputMode("update")
+                                .foreachBatch(change_log_writer(log, ["hour"], SNAPSHOT_EVERY)),
+                                _ckpt(out, "hourly"), once)
+
+    def result() -> DataFrame:
+        current = current_from_changes(spark, log, ["hour"], schema="hour int, posts bigint, total bigint")
+        return current.select("hour", "posts", (F.col("total") / F.col("posts")).alias("avg_score"))
+
+    return outcome([query], result, once)
 
 
 def keyword_comments(comments: DataFrame, out: str, words: Iterable[str] = DEFAULT_WORDS,
-                     once: bool = True) -> DataFrame:
+                     once: bool = True) -> DataFrame | Running:
     """Append every arriving row whose single-line body contains a word (exactly once)."""
     spark = comments.sparkSession
     matches = comments.where(body_matches("body", list(words))).select(
         "name", "parent_id", "community", "created_utc", "retrieved_on")
     path = os.path.join(out, "matches")
-    run_until_caught_up(matches.writeStream.format("parquet").option("path", path),
-                        _ckpt(out, "matches"), once)
-    return spark.read.schema(matches.schema).parquet(path)
+    query = run_until_caught_up(matches.writeStream.format("parquet").option("path", path),
+                                _ckpt(out, "matches"), once)
+    return outcome([query], lambda: appended(spark, path, matches.schema), once)
 
 
-def author_affinity(comments: DataFrame, submissions: DataFrame, out: str, once: bool = True) -> DataFrame:
+def author_affinity(comments: DataFrame, submissions: DataFrame, out: str,
+                    once: bool = True) -> DataFrame | Running:
     """Running (author, community, rating) over both streams; changed pairs go to the log."""
     spark = comments.sparkSession
     rows = (comments.select("name", "author", "community")
@@ -69,14 +74,14 @@ def author_affinity(comments: DataFrame, submissions: DataFrame, out: str, once:
     ratings = (rows.groupBy("author", "community")
                .agg(F.sum(activity_weight("name")).cast("bigint").alias("rating")))
     log = os.path.join(out, "changes")
-    run_until_caught_up(ratings.writeStream.outputMode("update")
-                        .foreachBatch(change_log_writer(log, ["author", "community"], SNAPSHOT_EVERY)),
-                        _ckpt(out, "ratings"), once)
-    return current_from_changes(spark, log, ["author", "community"],
-                                schema="author string, community string, rating bigint")
+    query = run_until_caught_up(ratings.writeStream.outputMode("update")
+                                .foreachBatch(change_log_writer(log, ["author", "community"], SNAPSHOT_EVERY)),
+                                _ckpt(out, "ratings"), once)
+    return outcome([query], lambda: current_from_changes(
+        spark, log, ["author", "community"], schema="author string, community string, rating bigint"), once)
 
 
-def year_archive(lines: DataFrame, out: str, once: bool = True) -> DataFrame:
+def year_archive(lines: DataFrame, out: str, once: bool = True) -> DataFrame | Running:
     """Archive submission dump lines as gzip text per UTC year, exactly once, append only.
 
     Two queries share the input: the text archive under `archive/year=YYYY`
@@ -90,16 +95,18 @@ def year_archive(lines: DataFrame, out: str, once: bool = True) -> DataFrame:
              .where(F.col("year").isNotNull()))
     archive = os.path.join(out, "archive")
     index = os.path.join(out, "index")
-    run_until_caught_up(dated.select("year", "line").writeStream.format("text")
-                        .option("path", archive).option("compression", "gzip")
-                        .option("lineSep", "\n").partitionBy("year"),
-                        _ckpt(out, "archive"), once)
-    run_until_caught_up(dated.writeStream.format("parquet").option("path", index),
-                        _ckpt(out, "index"), once)
-    return spark.read.schema(dated.schema).parquet(index)
-
-
-def latest_comment_versions(comments: DataFrame, out: str, once: bool = True) -> DataFrame:
+    queries = [
+        run_until_caught_up(dated.select("year", "line").writeStream.format("text")
+                            .option("path", archive).option("compression", "gzip")
+                            .option("lineSep", "\n").partitionBy("year"),
+                            _ckpt(out, "archive"), once),
+        run_until_caught_up(dated.writeStream.format("parquet").option("path", index),
+                            _ckpt(out, "index"), once),
+    ]
+    return outcome(queries, lambda: appended(spark, index, dated.schema), once)
+
+
+def latest_comment_versions(comments: DataFrame, out: str, once: bool = True) -> DataFrame | Running:
     """Keep the latest crawl per comment name as rows arrive.
 
     Each batch is reduced to its newest row per name and appended to a
@@ -114,12 +121,12 @@ def latest_comment_versions(comments: DataFrame, out: str, once: bool = True) ->
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write(latest_versions(batch), batch_id)
 
-    run_until_caught_up(comments.writeStream.foreachBatch(upsert), _ckpt(out, "versions"), once)
-    return current_from_changes(spark, log, ["name"], schema=comments.schema, order="retrieved_on") \
-        .select(*comments.columns)
+    query = run_until_caught_up(comments.writeStream.foreachBatch(upsert), _ckpt(out, "versions"), once)
+    return outcome([query], lambda: current_from_changes(
+        spark, log, ["name"], schema=comments.schema, order="retrieved_on").select(*comments.columns), once)
 
 
-def hourly_post_counts(comments: DataFrame, out: str, once: bool = True) -> DataFrame:
+def hourly_post_counts(comments: DataFrame, out: str, once: bool = True) -> DataFrame | Running:
     """Posts and distinct authors per UTC clock hour of creation, late rows included.
 
     Post counts are a running aggregate per window; distinct authors come
@@ -131,68 +138,113 @@ def hourly_post_counts(comments: DataFrame, out: str, once: bool = True) -> Data
         hour_window_start("created_utc").alias("window_start"), "author")
     counts = dated.groupBy("window_start").agg(F.count(F.lit(1)).alias("posts"))
     log = os.path.join(out, "counts")
-    run_until_caught_up(counts.writeStream.outputMode("update")
-                        .foreachBatch(change_log_writer(log, ["window_start"], SNAPSHOT_EVERY)),
-                        _ckpt(out, "counts"), once)
+    counting = run_until_caught_up(counts.writeStream.outputMode("update")
+                                   .foreachBatch(change_log_writer(log, ["window_start"], SNAPSHOT_EVERY)),
+                                   _ckpt(out, "counts"), once)
     pairs = dated.where(F.col("author").isNotNull()).dropDuplicates(["window_start", "author"])
     pairs_path = os.path.join(out, "authors")
-    run_until_caught_up(pairs.writeStream.format("parquet").option("path", pairs_path),
-                        _ckpt(out, "authors"), once)
-    posts = current_from_changes(spark, log, ["window_start"], schema="window_start bigint, posts bigint")
-    authors = (spark.read.schema(pairs.schema).parquet(pairs_path)
-               .groupBy("window_start").agg(F.count(F.lit(1)).alias("authors")))
-    return (posts.join(authors, "window_start", "left")
-            .select("window_start", "posts", F.coalesce("authors", F.lit(0)).alias("authors")))
+    pairing = run_until_caught_up(pairs.writeStream.format("parquet").option("path", pairs_path),
+                                  _ckpt(out, "authors"), once)
+
+    def result() -> DataFrame:
+        posts = current_from_changes(spark, log, ["window_start"], schema="window_start bigint, posts bigint")
+        authors = (appended(spark, pairs_path, pairs.schema)
+                   .groupBy("window_start").agg(F.count(F.lit(1)).alias("authors")))
+        return (posts.join(authors, "window_start", "left")
+                .select("window_start", "posts", F.coalesce("authors", F.lit(0)).alias("authors")))
+
+    return outcome([counting, pairing], result, once)
 
 
 INGEST_COLUMNS = ("line_no", "dump", "kind", "name", "author", "community", "score", "created_utc")
 
 
-def dump_ingest(lines: DataFrame, out: str, once: bool = True) -> DataFrame:
+def dump_ingest(lines: DataFrame, out: str, once: bool = True) -> DataFrame | Running:
     """Parse arriving dump lines into `posts`; bad lines go to `quarantine`, both exactly once."""
     spark = lines.sparkSession
     posts = dumps.parse_dump_lines(lines).select(*INGEST_COLUMNS)
     bad = dumps.quarantine_lines(lines)
     posts_path = os.path.join(out, "posts")
-    run_until_caught_up(posts.writeStream.format("parquet").option("path", posts_path),
-                        _ckpt(out, "posts"), once)
-    run_until_caught_up(bad.writeStream.format("parquet").option("path", os.path.join(out, "quarantine")),
-                        _ckpt(out, "quarantine"), once)
-    return spark.read.schema(posts.schema).parquet(posts_path)
+    queries = [
+        run_until_caught_up(posts.writeStream.format("parquet").option("path", posts_path),
+                            _ckpt(out, "posts"), once),
+        run_until_caught_up(bad.writeStream.format("parquet").option("path", os.path.join(out, "quarantine")),
+                            _ckpt(out, "quarantine"), once),
+    ]
+    return outcome(queries, lambda: appended(spark, posts_path, posts.schema), once)
+
+
+def _touched_threads(log: DataFrame, facts: DataFrame, out: str) -> DataFrame:
+    """(link_id): the threads whose walks a batch of facts can change.
+
+    Those are the batch's own threads and every thread tied to them by a
+    name: one that has rows in two threads, or a parent in another thread.
+    Only corrupt rows do that, so the ties, kept in a log, are few.
+    """
+    names = facts.select("name").unionByName(facts.select(F.col("parent_id").alias("name")))
+    mentions = (log.select("name", "link_id", F.lit(True).alias("own"))
+                .unionByName(log.where(F.col("parent_id").isNotNull())
+                             .select(F.col("parent_id").alias("name"), "link_id", F.lit(False).alias("own"))))
+    near = threads.keep_keys(mentions, names.where(F.col("name").isNotNull()), "name")
+    shared = (near.groupBy("name").agg(F.min("link_id").alias("hub"), F.max("link_id").alias("last"),
+                                       F.bool_or("own").alias("known"))
+              .where(F.col("known") & (F.col("hub") != F.col("last"))))
+    ties_log = os.path.join(out, "ties")
+    (near.join(shared.select("name", "hub"), "name").where(F.col("hub") != F.col("link_id"))
+     .select("hub", "link_id").distinct().write.mode("append").parquet(ties_log))
+    ties = log.sparkSession.read.parquet(ties_log)
+    both = ties.unionByName(ties.select(F.col("link_id").alias("hub"), F.col("hub").alias("link_id")))
+    touched = checkpoint(facts.select("link_id").distinct())
+    while True:
+        more = checkpoint(threads.keep_keys(both, touched.select(F.col("link_id").alias("hub")), "hub")
+                          .select("link_id").distinct().join(touched, "link_id", "left_anti"))
+        if more.isEmpty():
+            return touched
+        touched = checkpoint(touched.unionByName(more))
 
 
 def keyword_reply_distance(comments: DataFrame, out: str, words: Iterable[str] = DEFAULT_WORDS,
-                           max_depth: int = threads.DEFAULT_MAX_DEPTH, once: bool = True) -> DataFrame:
-    """Refresh the keyword walk summary after every batch.
+                           max_depth: int = threads.DEFAULT_MAX_DEPTH, once: bool = True) -> DataFrame | Running:
+    """Keep the keyword walk summary current after every batch.
 
     A new comment can change walks that started earlier (it may fill a
-    missing parent), so each batch adds its rows' (name, parent, thread,
-    seed) facts to a node log and the walk is recomputed over the
-    threads that hold seeds. The facts combine with min and or, so a
-    replayed batch is harmless.
+    missing parent), but only in threads it is tied to. Each batch adds its
+    rows' (name, parent, thread, seed) facts to a log, walks the touched
+    threads anew and logs their counts; the summary adds up the newest
+    counts of every thread. Facts combine with min and or, and counts
+    replace older ones, so a replayed batch is harmless.
     """
     spark = comments.sparkSession
     words = list(words)
-    node_log = os.path.join(out, "nodes")
-    summary_log = os.path.join(out, "summaries")
+    facts_log, counts_log = os.path.join(out, "facts"), os.path.join(out, "counts")
+    sums = ("matched", "stopped", "capped", "hops")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        threads.comment_nodes(batch.select("name", "parent_id", "link_id", "body"), words) \
-            .write.mode("append").parquet(node_log)
-        nodes = (spark.read.parquet(node_log).groupBy("name")
+        facts = checkpoint(
+            batch.select("name", "parent_id", F.coalesce("link_id", F.lit("")).alias("link_id"),
+                         body_matches("body", words).alias("hit"))
+            .groupBy("name", "link_id").agg(F.min("parent_id").alias("parent_id"), F.bool_or("hit").alias("is_seed")))
+        facts.write.mode("append").parquet(facts_log)
+        log = spark.read.parquet(facts_log)
+        touched = _touched_threads(log, facts, out)
+        nodes = (threads.keep_keys(log, touched, "link_id").groupBy("name")
                  .agg(F.min("parent_id").alias("parent_id"), F.bool_or("is_seed").alias("is_seed"),
                       F.min("link_id").alias("link_id")))
         scope = threads.seed_scope(checkpoint(nodes))
-        walks = threads.ancestor_walk(scope.select("name", "parent_id"),
-                                      scope.where(F.col("is_seed")).select("name", "parent_id"), max_depth)
-        (threads.walk_summary(walks).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(summary_log))
-
-    run_until_caught_up(comments.writeStream.foreachBatch(refresh), _ckpt(out, "walk"), once)
-    log = read_written(spark, summary_log)
-    if log is None:
-        return spark.createDataFrame([(0, 0, 0, None)],
-                                     "matched bigint, stopped bigint, capped bigint, mean_distance double")
-    last = log.agg(F.max("batch_id")).first()[0]
-    # A replayed batch writes the same summary twice; identical rows collapse.
-    return log.where(F.col("batch_id") == F.lit(last)).drop("batch_id").dropDuplicates()
+        seeds = scope.where(F.col("is_seed"))
+        walks = threads.ancestor_walk(scope.select("name", "parent_id"), seeds.select("name", "parent_id"), max_depth)
+        counts = (walks.join(seeds.select(F.col("name").alias("seed"), "link_id"), "seed").groupBy("link_id")
+                  .agg(F.count(F.lit(1)).alias("matched"), F.count("depth").alias("stopped"),
+                       F.count_if("capped").alias("capped"), F.sum("depth").alias("hops")))
+        # Threads left without seeds get zeros, which replace what they had.
+        change_log_writer(counts_log, ["link_id"], SNAPSHOT_EVERY)(
+            touched.join(counts, "link_id", "left").na.fill(0, list(sums)), batch_id)
+
+    def result() -> DataFrame:
+        current = current_from_changes(spark, counts_log, ["link_id"],
+                                       schema="link_id string, " + ", ".join(f"{c} bigint" for c in sums))
+        total = current.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
+        return total.select("matched", "stopped", "capped", safe_ratio("hops", "stopped").alias("mean_distance"))
+
+    query = run_until_caught_up(comments.writeStream.foreachBatch(refresh), _ckpt(out, "walk"), once)
+    return outcome([query], result, once)
