@@ -131,3 +131,12 @@ def test_keyword_walk_with_threads_crossing(spark, seed):
     _, walks = threads.keyword_walks(comments, ["nazi"], 100)
     got = {r["seed"]: r["depth"] for r in walks.collect()}
     assert got == brute_walk(parent, seeds, 100)
+
+
+def test_walk_without_seeds_or_without_comments(spark):
+    schema = "name string, parent_id string, link_id string, body string"
+    # Made up for the test: a comment without a keyword, then no comments at all.
+    for rows in ([("t1_a", "t3_x", "t3_x", "tea")], []):
+        _, walks = threads.keyword_walks(spark.createDataFrame(rows, schema))
+        assert walks.collect() == []
+        assert tuple(threads.walk_summary(walks).first()) == (0, 0, 0, None)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import data_dir
-from threadscope.operators import threads
+from threadscope.operators import activity, threads
 from threadscope.sources import tables
 from threadscope.streaming import jobs
 from threadscope.streaming.engine import table_stream
@@ -91,3 +91,19 @@ def test_a_job_left_running_is_read_and_stopped_by_its_handle(spark, scratch_dir
     finally:
         job.stop()
     assert not any(query.isActive for query in job.queries)
+
+
+def test_running_totals_survive_a_restart_in_the_on_disk_state_store(spark, scratch_dir):
+    base, setting = data_dir("sf0.001"), "spark.sql.streaming.stateStore.providerClass"
+    comments = tables.comments(spark, base)
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    halves = comments.randomSplit([0.5, 0.5], seed=7)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        for half in halves:
+            _land(half, landing)
+            got = jobs.hourly_mean_score(table_stream(spark, landing, comments.schema), out)
+        assert _rows(got) == _rows(activity.hourly_mean_score_posts(comments).select(*got.columns))
+    finally:
+        spark.conf.set(setting, before)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.columns import safe_ratio, utc_month, utc_year
 from threadscope.functions.keywords import DEFAULT_WORDS, body_matches
-from threadscope.session import checkpoint
+from threadscope.session import checkpoint, checkpoint_and_test
 
 DEFAULT_MAX_DEPTH = 100
 
@@ -128,9 +128,10 @@ def _levels(edges: DataFrame, seeds: DataFrame, max_depth: int) -> DataFrame:
             nxt = left_join_where_set(nxt, further, "jump")
         else:
             nxt = nxt.withColumn("jump2", F.lit(None).cast("string"))
-        state = checkpoint(nxt.select("name", "parent_id", F.col("jump2").alias("jump"),
-                                      F.least("best", "offer").alias("best")))
-        if state.where(F.col("jump").isNotNull()).isEmpty():
+        state, moving = checkpoint_and_test(
+            nxt.select("name", "parent_id", F.col("jump2").alias("jump"), F.least("best", "offer").alias("best")),
+            F.col("jump").isNotNull())
+        if not moving:
             break
     return (state.where(F.col("best") <= F.lit(max_depth))
             .select("name", "parent_id", F.col("best").cast("int").alias("first")))
@@ -153,16 +154,15 @@ def _resolve_stops(levels: DataFrame, max_depth: int) -> DataFrame:
         F.when(F.col("first") >= max_depth, F.lit(None).cast("int"))
         .otherwise((F.col("first") + 1).cast("int")).alias("stop"),
     )
-    state = checkpoint(state)
-    while True:
+    state, unfinished = checkpoint_and_test(state, F.col("ptr").isNotNull())
+    while unfinished:
         moving = state.where(F.col("ptr").isNotNull())
-        if moving.isEmpty():
-            break
         target = state.select(F.col("name").alias("ptr"), F.col("ptr").alias("t_ptr"),
                               F.col("stop").alias("t_stop"))
         stepped = moving.join(target, "ptr").select(
             "name", F.col("t_ptr").alias("ptr"), F.col("t_stop").alias("stop"))
-        state = checkpoint(state.where(F.col("ptr").isNull()).unionByName(stepped))
+        state, unfinished = checkpoint_and_test(state.where(F.col("ptr").isNull()).unionByName(stepped),
+                                                F.col("ptr").isNotNull())
     return state.select("name", "stop")
 
 

@@ -143,7 +143,7 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_authors_per_community(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct authors per community, counted exactly (zero error, inside the 5% bound)."""
+    """Distinct authors per community, within about 1% (exact for small communities)."""
     return approx.distinct_authors_per_community(_posts(spark, base, ("author", "community")))
 
 

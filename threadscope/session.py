@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -42,6 +43,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpoint_and_test(df: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
+    """`checkpoint`, and whether any row meets the condition, found while writing."""
+    seen = Observation()
+    saved = checkpoint(df.observe(seen, F.bool_or(condition).alias("any")))
+    return saved, bool(seen.get["any"])
+
+
 def workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for a job's written tables, beside the checkpoints.
 
