@@ -102,3 +102,26 @@ def test_top_n_rows_follow_request_status_on_odd_tables(spark):
             assert (r["score"].diff().dropna() <= 1e-12).all()
         else:
             assert got == 0
+
+
+def test_every_author_gets_their_best_communities(bundle):
+    recs = recommender.recommend_for_all(bundle, 3).toPandas()
+    items = [r["features"][0] for r in bundle.model.itemFactors.collect()]
+    users = {r["id"]: r["features"][0] for r in bundle.model.userFactors.collect()}
+    ids = {r["author"]: r["author_id"] for r in bundle.author_ids.collect()}
+    assert {ids[author] for author in recs["author"]} == set(users)
+    for author, g in recs.sort_values("rank").groupby("author"):
+        expected = sorted((users[ids[author]] * v for v in items), reverse=True)[:3]
+        assert list(g["rank"]) == [0, 1, 2] and g["community"].is_unique
+        assert g["score"].tolist() == pytest.approx(expected, rel=1e-6)
+
+
+def test_a_saved_model_of_another_rank_is_not_reused(spark, bundle, scratch_dir):
+    posts = tables.posts(spark, data_dir("sf0.001"), ("name", "author", "community"))
+    recommender.save_recommender(bundle, scratch_dir)
+    other, trained = recommender.load_or_train(posts, scratch_dir, rank=2)
+    assert trained and other.model.rank == 2
+    recs = recommender.recommend_for_all(other, 2).toPandas()
+    assert set(recs.groupby("author").size()) == {2}
+    with pytest.raises(ValueError, match="rank-1"):
+        recommender.factor_table(other)
