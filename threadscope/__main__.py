@@ -23,7 +23,7 @@ from threadscope.streaming import queries as streaming_queries
 
 
 #: Parameters holding whole numbers, and those holding lists; all others are texts.
-NUMBERS, LISTS = ("n", "k", "max_depth", "years"), ("words", "years")
+NUMBERS, LISTS = ("n", "k", "max_depth", "cutoff", "years"), ("words", "years")
 
 
 def available(*modules) -> dict:

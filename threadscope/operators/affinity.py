@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions.columns import activity_weight
+from threadscope.operators.joins import join_spread
 from threadscope.session import checkpoint
 
 # Report text of the recommender: a header naming the author, then one
@@ -110,10 +111,13 @@ def community_ids(posts: DataFrame) -> DataFrame:
 
 
 def encode_ratings(ratings: DataFrame, authors: DataFrame, communities: DataFrame) -> DataFrame:
-    """(author_id, community_id, rating) for the pairs whose names both have ids."""
-    return (known_ratings(ratings)
+    """(author_id, community_id, rating) for the pairs whose names both have ids.
+
+    A popular community is rated by a large share of all authors, so its
+    pairs are spread over tasks by author.
+    """
+    return (join_spread(known_ratings(ratings), communities, "community", "author")
             .join(authors, "author")
-            .join(communities, "community")
             .select("author_id", "community_id", "rating"))
 
 

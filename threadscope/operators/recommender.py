@@ -51,8 +51,8 @@ def train_recommender(ratings: DataFrame, rank: int = 1, max_iter: int = 5, reg:
     Ratings are dealt over as many blocks as a shuffle has partitions.
     """
     blocks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=False, seed=seed,
-              userCol="author_id", itemCol="community_id", ratingCol="rating",
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=max_iter, regParam=reg,
+              implicitPrefs=False, seed=seed, userCol="author_id", itemCol="community_id", ratingCol="rating",
               nonnegative=False, coldStartStrategy="drop")
     data = ratings.select("author_id", "community_id", F.col("rating").cast("float").alias("rating"))
     return als.fit(data)
@@ -159,6 +159,19 @@ def _rank_one_orders(bundle: RecommenderBundle, positions: int) -> DataFrame:
     return out
 
 
+def community_order(bundle: RecommenderBundle) -> DataFrame:
+    """(community, pos): the communities numbered from 0 by descending factor of a rank-1 model."""
+    _require_rank_one(bundle)
+    items = decode_communities(_factor(bundle.model.itemFactors, "community_id", "v"), bundle.community_ids)
+    return dense_index(items, [F.col("v").desc(), F.col("community_id").asc()], "pos").select("community", "pos")
+
+
+def author_factors(bundle: RecommenderBundle) -> DataFrame:
+    """(author, u): every rated author's factor of a rank-1 model."""
+    _require_rank_one(bundle)
+    return _factor(bundle.model.userFactors, "author_id", "u").join(bundle.author_ids, "author_id").select("author", "u")
+
+
 def recommend(bundle: RecommenderBundle, requests: DataFrame) -> DataFrame:
     """(request keys..., author, rank, community, score) for (…, author, n) requests.
 

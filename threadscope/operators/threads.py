@@ -430,18 +430,14 @@ def true_reply_depth(edges: DataFrame, seeds: DataFrame, max_depth: int = DEFAUL
             .select("seed", F.when(ok, depth).alias("depth"), (~F.coalesce(ok, F.lit(False))).alias("capped")))
 
 
-def thread_depths(comments: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
-    """(link_id, comments, max_depth, capped) per thread."""
+def thread_depths(comments: DataFrame) -> DataFrame:
+    """(link_id, comments, max_depth, capped) per thread; capped are those whose chain never ends."""
     nodes = checkpoint(comments.groupBy("name").agg(F.min("parent_id").alias("parent_id"),
                                                     F.min("link_id").alias("link_id")))
-    resolved = resolve_chains(nodes.select("name", "parent_id"))
-    depth = chain_depth()
-    ok = depth.isNotNull() & (depth <= max_depth)
-    per = nodes.select("name", "link_id").join(
-        resolved.select("name", F.when(ok, depth).alias("depth")), "name")
-    return (per.groupBy("link_id")
+    depths = resolve_chains(nodes.select("name", "parent_id")).select("name", chain_depth().alias("depth"))
+    return (nodes.select("name", "link_id").join(depths, "name").groupBy("link_id")
             .agg(F.count(F.lit(1)).alias("comments"),
-                 F.max("depth").cast("int").alias("max_depth"),
+                 F.max("depth").alias("max_depth"),
                  F.count(F.when(F.col("depth").isNull(), 1)).alias("capped")))
 
 

@@ -1,7 +1,7 @@
 """The four jobs run straight from JSON Lines dumps, without prepared tables.
 
 An input is a file, folder or glob of dump files, plain or compressed.
-Lines that are not one JSON object are skipped. Every job writes under
+Lines that are not one JSON object are set aside. Every job writes under
 `out` and returns what it wrote.
 """
 
@@ -11,16 +11,12 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadscope.functions.keywords import DEFAULT_WORDS
 from threadscope.operators import threads
 from threadscope.plans import jobs
 from threadscope.sources import dumps
 
-# Keys under which dumps name a post's community, in order of preference.
-COMMUNITY_KEYS = ("community", "subreddit")
-
 
 def hourly_score(spark: SparkSession, out: str, posts: str) -> DataFrame:
     """Mean score of the dumped posts per UTC hour of day."""
@@ -30,9 +26,7 @@ def hourly_score(spark: SparkSession, out: str, posts: str) -> DataFrame:
 def keyword_depth(spark: SparkSession, out: str, comments: str, words: Iterable[str] = DEFAULT_WORDS,
                   max_depth: int = threads.DEFAULT_MAX_DEPTH) -> DataFrame:
     """How far up their reply chains the comments with a keyword sit: walks, histogram and summary."""
-    posts = dumps.read_posts(spark, comments, ("name", "parent_id", "link_id", "body"))
-    named = posts.where(F.col("name").isNotNull())
-    return jobs.keyword_depth_job(named, out, words, max_depth)["summary"]
+    return jobs.dumped_keyword_depth_job(dumps.read_json_lines(spark, comments), out, words, max_depth)["summary"]
 
 
 def year_archive(spark: SparkSession, out: str, submissions: str, years: Iterable[int] = (2006,)) -> DataFrame:
@@ -46,8 +40,6 @@ def recommend(spark: SparkSession, out: str, comments: str, submissions: str, au
 
     The model is kept in the `model` folder and reused by later calls.
     """
-    fields = ("name", "author", *COMMUNITY_KEYS)
-    posts = (dumps.read_posts(spark, comments, fields).unionByName(dumps.read_posts(spark, submissions, fields))
-             .select("name", "author", F.coalesce(*COMMUNITY_KEYS).alias("community")))
+    lines = dumps.read_json_lines(spark, [comments, submissions])
     request = spark.createDataFrame([(0, author, n)], "request_id long, author string, n int")
-    return jobs.recommendation_job(posts, request, model or os.path.join(out, "model"), os.path.join(out, "reports"))
+    return jobs.dumped_recommendation_job(lines, request, model or os.path.join(out, "model"), out)

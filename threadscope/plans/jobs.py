@@ -19,6 +19,9 @@ from threadscope.operators import activity, affinity, recommender, threads
 from threadscope.plans import versioned
 from threadscope.sources import dumps, sinks
 
+# Keys under which dumps name a post's community, in order of preference.
+COMMUNITY_KEYS = ("community", "subreddit")
+
 
 def hourly_score_job(lines: DataFrame, output: str) -> DataFrame:
     """Mean score per UTC hour of day from raw dump lines, written as Parquet."""
@@ -44,6 +47,14 @@ def keyword_depth_job(comments: DataFrame, output: str, words: Iterable[str] = D
             for name in ("walks", "histogram", "summary")}
 
 
+def dumped_keyword_depth_job(lines: DataFrame, output: str, words: Iterable[str] = DEFAULT_WORDS,
+                             max_depth: int = threads.DEFAULT_MAX_DEPTH) -> dict[str, DataFrame]:
+    """`keyword_depth_job` over the raw lines of comment dumps; bad lines are written to `quarantine`."""
+    sinks.write_result(dumps.quarantine_lines(lines), os.path.join(output, "quarantine"))
+    posts = dumps.parse_records(lines, keep=(), fields=("name", "parent_id", "link_id", "body"))
+    return keyword_depth_job(posts.where(F.col("name").isNotNull()), output, words, max_depth)
+
+
 def lines_in_years(lines: DataFrame, years: Iterable[int] = (2006,)) -> DataFrame:
     """(year, line) for the dump lines created in the chosen UTC years.
 
@@ -83,6 +94,18 @@ def recommendation_job(posts: DataFrame, requests: DataFrame, model_path: str, o
     return posts.sparkSession.read.parquet(output)
 
 
+def dumped_recommendation_job(lines: DataFrame, requests: DataFrame, model_path: str, output: str,
+                              refresh: bool = False) -> DataFrame:
+    """`recommendation_job` over the raw lines of dumps, writing `reports` and `quarantine` under `output`.
+
+    Posts name their community by the first of COMMUNITY_KEYS that they have.
+    """
+    sinks.write_result(dumps.quarantine_lines(lines), os.path.join(output, "quarantine"))
+    posts = (dumps.parse_records(lines, keep=(), fields=("name", "author", *COMMUNITY_KEYS))
+             .select("name", "author", F.coalesce(*COMMUNITY_KEYS).alias("community")))
+    return recommendation_job(posts, requests, model_path, os.path.join(output, "reports"), refresh)
+
+
 # --- Current tables kept by upsert -------------------------------------------------------
 
 

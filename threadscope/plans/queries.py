@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.functions.keywords import DEFAULT_WORDS
-from threadscope.operators import activity, affinity, approx, quality, recommender, threads
+from threadscope.operators import (
+    activity, affinity, approx, foresight, influence, onset, quality, recommender, threads,
+)
 from threadscope.plans import jobs
 from threadscope.session import checkpoint, workspace
 from threadscope.sources import dumps, sinks, tables
@@ -69,6 +71,21 @@ def monthly_dump_upsert(spark: SparkSession, base: str, state: str | None = None
     return jobs.monthly_dump_upsert(tables.dump_lines(spark, base), state or workspace(spark, "monthly_dump_upsert"))
 
 
+def dump_keyword_reply_distance(spark: SparkSession, base: str, words=DEFAULT_WORDS,
+                                max_depth: int = threads.DEFAULT_MAX_DEPTH) -> DataFrame:
+    """The keyword depth job from the raw comment dumps to its one-row summary."""
+    lines = tables.dump_lines(spark, base).where(F.col("dump").startswith("comments_"))
+    out = workspace(spark, "dump_keyword_reply_distance")
+    return jobs.dumped_keyword_depth_job(lines, out, words, max_depth)["summary"]
+
+
+def dump_community_recommendations(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """The recommender job from the raw dumps to one text report per servable request."""
+    out = workspace(spark, "dump_community_recommendations")
+    return jobs.dumped_recommendation_job(tables.dump_lines(spark, base), tables.recommend_requests(spark, base),
+                                          os.path.join(state or out, "model"), out)
+
+
 # --- Score and volume --------------------------------------------------------------------
 
 
@@ -272,6 +289,19 @@ def keyword_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
                                                                       "created_utc"]))
 
 
+def keyword_onset_by_thread_length(spark: SparkSession, base: str, words=DEFAULT_WORDS) -> DataFrame:
+    """Share of threads with k comments or more that mention a keyword within their first k."""
+    comments = tables.comments(spark, base, ["name", "parent_id", "link_id", "created_utc", "body"])
+    return onset.onset_by_length(onset.thread_onsets(comments, words))
+
+
+def author_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Authors' standing in the reply network: who draws replies from authors who draw replies themselves."""
+    links = influence.author_replies(tables.comments(spark, base, ["name", "parent_id", "author", "retrieved_on"]),
+                                     tables.submissions(spark, base, ["name", "author", "retrieved_on"]))
+    return influence.author_influence(links)
+
+
 def thread_depths(spark: SparkSession, base: str) -> DataFrame:
     """Per thread: comments, deepest reply chain, and comments whose chain never ends."""
     return threads.thread_depths(tables.comments(spark, base, ["name", "parent_id", "link_id"]))
@@ -413,3 +443,8 @@ def similar_communities(spark: SparkSession, base: str, k: int = 10) -> DataFram
 def recommender_holdout_error(spark: SparkSession, base: str) -> DataFrame:
     """Rating error of the rank-1 model on held-out author-community pairs."""
     return recommender.holdout_error(_activity(spark, base))
+
+
+def recommendation_hit_rate(spark: SparkSession, base: str, cutoff: int = foresight.CUTOFF, n: int = 10) -> DataFrame:
+    """Share of the communities authors join after a cutoff that the model, or popularity, had recommended."""
+    return foresight.hit_rate(_posts(spark, base, ("name", "author", "community", "created_utc")), cutoff, n)

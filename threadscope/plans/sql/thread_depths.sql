@@ -1,4 +1,4 @@
--- Per thread: comments, deepest chain within 100 names, and capped names.
+-- Per thread: comments, deepest chain, and names whose chain never ends.
 WITH RECURSIVE nodes AS (SELECT name, min(parent_id) AS parent_id FROM forum_comments GROUP BY name),
 walk(start, cur) AS (
     SELECT name, name FROM nodes
@@ -16,6 +16,6 @@ chains AS (
 ),
 threads AS (SELECT name, min(link_id) AS link_id FROM forum_comments GROUP BY name)
 SELECT t.link_id, count(*) AS comments,
-       CAST(max(CASE WHEN c.ends AND c.names <= 100 THEN c.names END) AS INTEGER) AS max_depth,
-       count(*) FILTER (WHERE NOT (c.ends AND c.names <= 100)) AS capped
+       CAST(max(CASE WHEN c.ends THEN c.names END) AS INTEGER) AS max_depth,
+       count(*) FILTER (WHERE NOT c.ends) AS capped
 FROM threads t JOIN chains c ON c.start = t.name GROUP BY t.link_id
