@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from threadscope.llm.components import components
 from threadscope.llm.skew import join_groups
 from threadscope.llm.texts import LOWER, Words, buffer_of, mix, runs
+from threadscope.operators.joins import join_spread
 from threadscope.session import checkpoint
 
 BANDS, BAND_ROWS = 32, 4
@@ -153,12 +154,19 @@ def _sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, width: in
         "shingles", T.ArrayType(T.LongType()))]))
 
 
+def _joined(pairs: DataFrame, lookup: DataFrame, **columns: str) -> DataFrame:
+    """(a, b) pairs with the `columns` of both documents, the new names ending in _a and _b.
+
+    One `a` may be the hub of a very large group, so its pairs are spread over tasks by `b`.
+    """
+    a, b = (lookup.select(F.col("id").alias(side), *[F.col(c).alias(f"{n}_{side}") for n, c in columns.items()])
+            for side in "ab")
+    return join_spread(checkpoint(pairs), a, "a", "b").join(b, "b")
+
+
 def _sifted(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs that their sketches do not exclude."""
-    for side in "ab":
-        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                           F.col("sketches").alias(f"s_{side}")), side)
-    pairs = pairs.select("a", "b", "n_a", "s_a", "n_b", "s_b")
+    pairs = _joined(pairs, sketches, n="n_shingles", s="sketches").select("a", "b", "n_a", "s_a", "n_b", "s_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
@@ -172,8 +180,7 @@ def _sifted(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose full sets reach the similarity."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    pairs = _joined(pairs, sets, set="shingles")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return pairs.where(100 * common >= percent * union).select("a", "b")
