@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -21,6 +22,13 @@ def prose(n):
     return " ".join(f"word{i}" for i in range(n)) + "."
 
 
+def natural(n, seed=1):
+    """Made-up text on one line whose words recur as often as in real prose."""
+    draw, ranks = random.Random(seed), range(1, 5001)
+    words = draw.choices([f"word{r}" for r in ranks], [1 / r for r in ranks], k=n)
+    return " ".join(w + "." * (i % 15 == 14) for i, w in enumerate(words))
+
+
 def judged(spark, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return [r.quality for r in quality.judge(rows).orderBy("doc_id").collect()]
@@ -53,6 +61,20 @@ def test_line_faults():
         assert quality.line_fault(fine) is None
 
 
+def test_long_lines_may_reuse_their_words(spark):
+    text = natural(30_000)
+    assert 3 * len(set(text.split())) < len(text.split())
+    got, = judged(spark, [text])
+    assert got.kept and got.clean_text == text
+
+
+def test_repetition_is_found_at_any_length():
+    passage = natural(500)
+    for line in ("so " * 5000, "buy this now " * 2000, " ".join([passage] * 4), natural(300) + " so" * 900):
+        assert quality.line_fault(line) == "repetition"
+    assert quality.line_fault(passage) is None
+
+
 def test_other_columns_pass_through(spark):
     rows = spark.createDataFrame([(1, prose(30), "old", None)], "id long, text string, quality string, kept string")
     got = quality.judge(rows)

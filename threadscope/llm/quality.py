@@ -33,6 +33,8 @@ BOILERPLATE = re.compile(
     r"|privacy policy|cookie policy|uses? cookies|accept (?:all )?cookies|enable javascript"
     r"|sign up for our|subscribe to our|click here to|powered by|lorem ipsum")
 _PLAIN = re.compile(r"[.!?:;,\"'…。！？)]")
+#: Words over which repetition is judged, as the share of distinct words falls with the length of any text.
+SPAN = 200
 #: Lines of at least this many words need some punctuation.
 LONG_LINE = 40
 
@@ -46,6 +48,25 @@ RESULT = T.StructType([
         ("kept", T.BooleanType()), ("clean_text", T.StringType()), ("removed_chars", T.LongType()))])
 
 
+def repetitive(words: list[str]) -> bool:
+    """Whether half of a line's spans, or the line's runs of WINDOW words, are at most a third distinct."""
+    if len(words) < WINDOW:
+        return False
+    parts = -(-len(words) // SPAN)
+    edges = [len(words) * i // parts for i in range(parts + 1)]
+    low = sum(3 * len(set(words[a:b])) <= b - a for a, b in zip(edges, edges[1:]))
+    if 2 * low >= parts:
+        return True
+    if parts == 1 or 3 * len(set(words)) > len(words):
+        return False
+    # Passages longer than a span that come again and again.
+    h, n = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64), len(words) - WINDOW + 1
+    key = np.zeros(n, np.uint64)
+    for j in range(WINDOW):
+        key = key * np.uint64(0x9E3779B97F4A7C15) + h[j:j + n]
+    return 3 * len(np.unique(key)) <= n
+
+
 def line_fault(line: str) -> str | None:
     """Why a line is removed, or None for a line that stays. Blank lines stay."""
     words = line.split()
@@ -59,7 +80,7 @@ def line_fault(line: str) -> str | None:
         return "symbols"
     if len(words) >= 3 and 2 * line.count("!!") >= len(words) and line.upper() == line:
         return "shouting"
-    if len(words) >= WINDOW and 3 * len(set(words)) <= len(words):
+    if repetitive(words):
         return "repetition"
     if BOILERPLATE.search(line.lower()):
         return "boilerplate"
