@@ -75,6 +75,16 @@ def test_repetition_is_found_at_any_length():
     assert quality.line_fault(passage) is None
 
 
+def test_a_boilerplate_phrase_costs_a_long_line_one_sentence_at_most(spark):
+    notice, story, rest = "Read our privacy policy.", "A " + prose(60), "Then " + prose(90)[len(prose(61)):]
+    endless = f"{story[:-1]} powered by {rest}"
+    middle, last, whole = judged(spark, [f"{story} {notice} {rest}", f"{story} {notice}", endless])
+    assert middle.kept and middle.clean_text == f"{story} {rest}"
+    assert last.kept and last.clean_text == story + " " and last.removed_chars == len(notice)
+    assert whole.kept and whole.clean_text == endless
+    assert quality.line_fault(f"{notice} It was last changed in May.") == "boilerplate"
+
+
 def test_other_columns_pass_through(spark):
     rows = spark.createDataFrame([(1, prose(30), "old", None)], "id long, text string, quality string, kept string")
     got = quality.judge(rows)

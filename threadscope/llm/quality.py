@@ -2,7 +2,7 @@
 
 Each line is tested for navigation (separator lists), symbol noise,
 shouting, repetition, boilerplate phrases and missing punctuation. Failing lines are
-removed; a document that loses too much of its text that way is rejected,
+removed, and from long lines the sentences with boilerplate phrases; a document that loses too much of its text that way is rejected,
 as is one failing the base rules on length and repetition.
 """
 
@@ -27,11 +27,16 @@ MAX_LOST_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 #: Separators between the entries of a menu line.
 SEPARATORS = "|•»·›"
-#: Phrases that mark a line as boilerplate, in lower case.
+#: Phrases that mark boilerplate, in lower case.
 BOILERPLATE = re.compile(
     r"licensed under|all rights reserved|copyright (?:©|\(c\)|\d{4})|terms of (?:use|service)"
     r"|privacy policy|cookie policy|uses? cookies|accept (?:all )?cookies|enable javascript"
     r"|sign up for our|subscribe to our|click here to|powered by|lorem ipsum")
+#: A line is boilerplate as a whole if it has a phrase per so many words; longer ones lose the sentence with the phrase.
+PHRASE_WORDS = 20
+#: Stretches of more words without a stop are not taken for one sentence.
+SENTENCE_WORDS = 40
+_SENTENCE_END = re.compile(r"(?<=[.!?…])[\"')\]”’»]*\s+(?![a-z])")
 _PLAIN = re.compile(r"[.!?:;,\"'…。！？)]")
 #: Words over which repetition is judged, as the share of distinct words falls with the length of any text.
 SPAN = 200
@@ -82,17 +87,26 @@ def line_fault(line: str) -> str | None:
         return "shouting"
     if repetitive(words):
         return "repetition"
-    if BOILERPLATE.search(line.lower()):
+    if PHRASE_WORDS * len(BOILERPLATE.findall(line.lower())) >= len(words):
         return "boilerplate"
     if len(words) >= LONG_LINE and not _PLAIN.search(line):
         return "punctuation"
     return None
 
 
+def without_boilerplate(line: str) -> str:
+    """The line without the sentences that hold a boilerplate phrase."""
+    if not BOILERPLATE.search(line.lower()):
+        return line
+    edges = [0, *(m.end() for m in _SENTENCE_END.finditer(line)), len(line)]
+    sentences = [line[a:b] for a, b in zip(edges, edges[1:])]
+    return "".join(s for s in sentences if len(s.split()) > SENTENCE_WORDS or not BOILERPLATE.search(s.lower()))
+
+
 def clean(text: str) -> tuple[str, int]:
-    """(text without its failing lines, characters removed)."""
+    """(text without its failing lines and boilerplate sentences, characters removed)."""
     lines = text.split("\n")
-    kept = [line for line in lines if line_fault(line) is None]
+    kept = [without_boilerplate(line) for line in lines if line_fault(line) is None]
     return "\n".join(kept), sum(map(len, lines)) - sum(map(len, kept))
 
 
