@@ -85,6 +85,24 @@ def test_a_boilerplate_phrase_costs_a_long_line_one_sentence_at_most(spark):
     assert quality.line_fault(f"{notice} It was last changed in May.") == "boilerplate"
 
 
+def test_menus_word_lists_and_capitals_go():
+    menu = "Home\nAbout us\n\nLatest News\nSport\nContact\nLogin"
+    words = " ".join(f"shoes{i}" for i in range(25))
+    capitals = "BUY OUR VERY CHEAP NEW SHOES AND BOOTS IN THIS SHOP TODAY."
+    short_lines = "\n".join(f"cheap boots number{i} and shoes" for i in range(10))
+    for junk in (menu, words, capitals, short_lines):
+        kept, _ = quality.clean(f"{prose(30)}\n{junk}\nThen {prose(31)}")
+        assert kept.split() == f"{prose(30)} Then {prose(31)}".split()
+
+
+def test_clean_lines_of_other_scripts_and_wrapped_lines_stay():
+    urdu = "یہ ایک سادہ اور صاف جملہ ہے جو کئی بار نہیں دہرایا گیا۔ "
+    wrapped = " ".join(f"word{i}" for i in range(22)) + "\nand so the sentence ends here."
+    for text in (urdu + " ".join(f"لفظ{i}" for i in range(40)), "ประโยค " + " ".join(f"คำ{i}" for i in range(45)),
+                 wrapped, "THE DECLINE AND FALL OF THE EMPIRE", "A title\nA second title\n" + prose(30)):
+        assert quality.clean(text) == (text, 0)
+
+
 def test_other_columns_pass_through(spark):
     rows = spark.createDataFrame([(1, prose(30), "old", None)], "id long, text string, quality string, kept string")
     got = quality.judge(rows)

@@ -9,6 +9,8 @@ as is one failing the base rules on length and repetition.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,11 +39,24 @@ PHRASE_WORDS = 20
 #: Stretches of more words without a stop are not taken for one sentence.
 SENTENCE_WORDS = 40
 _SENTENCE_END = re.compile(r"(?<=[.!?…])[\"')\]”’»]*\s+(?![a-z])")
-_PLAIN = re.compile(r"[.!?:;,\"'…。！？)]")
 #: Words over which repetition is judged, as the share of distinct words falls with the length of any text.
 SPAN = 200
-#: Lines of at least this many words need some punctuation.
-LONG_LINE = 40
+#: Capitals shout in lines of at least this many words; shorter ones may be headings.
+SHOUTED_WORDS = 12
+#: A line of at least LIST_WORDS words without closing punctuation is a word list, unless the next line carries it on.
+#: So are consecutive lines that have LONG_LIST_WORDS together.
+LIST_WORDS, LONG_LIST_WORDS = 20, 40
+#: This many entries of few words, one per line, are a menu.
+MENU_LINES, ENTRY_WORDS, ENTRY_CHARS = 5, 4, 30
+#: Text lacks closing punctuation if it has less than one mark per so many words.
+WORDS_PER_MARK = 100
+
+# Closing marks of all scripts. ASCII ones also stand inside numbers and names, so there they must end a word.
+_MARKS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1))
+                 if unicodedata.category(c) in ("Po", "Pe", "Pf", "Pi") and c not in SEPARATORS + "§¶†‡")
+_CLOSING = re.compile(rf"[.,:;!?)\]}}\"'](?=\W|$)|[{re.escape(_MARKS)}]")
+# Thai and Lao sentences end without a mark.
+_UNMARKED_SCRIPT = re.compile("[\u0e00-\u0eff]")
 
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(SYMBOLS.encode())] = True
@@ -72,6 +87,45 @@ def repetitive(words: list[str]) -> bool:
     return 3 * len(np.unique(key)) <= n
 
 
+def unclosed(line: str, n_words: int) -> bool:
+    """Whether a line lacks closing punctuation for its number of words."""
+    for marks, _ in enumerate(_CLOSING.finditer(line), 1):
+        if marks * WORDS_PER_MARK >= n_words:
+            return False
+    return not _UNMARKED_SCRIPT.search(line)
+
+
+def listed(lines: list[str]) -> set[int]:
+    """Places of the lines that form menus with one entry per line, and word lists."""
+    found, run, menu, run_words, entries = set(), [], [], 0, 0
+    for i, line in enumerate(lines):
+        n = len(line.split())
+        start = line.lstrip()[:1]
+        is_open = n > 0 and unclosed(line, n)
+        if not is_open:
+            run, run_words = [], 0
+        # Blank lines may stand between the entries of a menu.
+        if n:
+            if is_open and n <= ENTRY_WORDS and len(line) <= ENTRY_CHARS and start.isalpha() and not start.islower():
+                menu.append(i)
+                entries += 1
+            else:
+                menu, entries = [], 0
+        if entries >= MENU_LINES:
+            found.update(menu)
+            menu = []
+        if is_open:
+            run.append(i)
+            run_words += n
+            after = lines[i + 1].lstrip()[:1] if i + 1 < len(lines) else ""
+            if run_words >= LONG_LIST_WORDS:
+                found.update(run)
+                run = []
+            elif n >= LIST_WORDS and not (after.isalpha() and not after.isupper()):
+                found.add(i)
+    return found
+
+
 def line_fault(line: str) -> str | None:
     """Why a line is removed, or None for a line that stays. Blank lines stay."""
     words = line.split()
@@ -85,11 +139,13 @@ def line_fault(line: str) -> str | None:
         return "symbols"
     if len(words) >= 3 and 2 * line.count("!!") >= len(words) and line.upper() == line:
         return "shouting"
+    if len(words) >= SHOUTED_WORDS and 4 * sum(map(str.isupper, words)) >= 3 * len(words):
+        return "shouting"
     if repetitive(words):
         return "repetition"
     if PHRASE_WORDS * len(BOILERPLATE.findall(line.lower())) >= len(words):
         return "boilerplate"
-    if len(words) >= LONG_LINE and not _PLAIN.search(line):
+    if len(words) >= LONG_LIST_WORDS and unclosed(line, len(words)):
         return "punctuation"
     return None
 
@@ -106,7 +162,8 @@ def without_boilerplate(line: str) -> str:
 def clean(text: str) -> tuple[str, int]:
     """(text without its failing lines and boilerplate sentences, characters removed)."""
     lines = text.split("\n")
-    kept = [without_boilerplate(line) for line in lines if line_fault(line) is None]
+    lists = listed(lines)
+    kept = [without_boilerplate(line) for i, line in enumerate(lines) if i not in lists and line_fault(line) is None]
     return "\n".join(kept), sum(map(len, lines)) - sum(map(len, kept))
 
 
