@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm import exact, mixing, near, pieces, quality, suffixes, token_files, toxicity, warc
+from threadscope.llm import exact, mixing, near, packing, pieces, quality, suffixes, token_files, toxicity, warc
 from threadscope.session import workspace
 from threadscope.sources.tables import read_table
 
@@ -84,3 +84,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4096 tokens."""
+    pieces = packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file(WORD_TOKENIZER).decode(), end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

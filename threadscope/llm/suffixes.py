@@ -34,7 +34,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadscope.llm.texts import buffer_of, mix, powers, prefix_sums, runs, span_hashes
+from threadscope.llm.texts import (
+    PRIME, buffer_of, mix, powers, prefix_sums, prime_powers, prime_sums, runs, span_hashes,
+)
 from threadscope.session import checkpoint
 
 LENGTH = 100
@@ -70,7 +72,7 @@ def anchored_ranges(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     low, high = start[first], start[np.append(first[1:], len(start)) - 1]
-    place = anchor[first]
+    place, sums = anchor[first], prime_sums(data)
     return (text[first], low - offsets[text[first]], high - offsets[text[first]],
             span_hashes(data, place, place + GRAM, sums).view(np.int64),
             span_hashes(data, low, high + length, sums).view(np.int64))
@@ -87,7 +89,7 @@ def _words_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(order, repeats): the starts sorted by their next `length` bytes, ties by position in `starts`,
     and whether each sorted entry equals the one before it in all those bytes."""
-    sums, inverse = prefix_sums(data), powers(len(data) + 1)[1]
+    hashes = [(part, down) for part, (_, down) in zip(prime_sums(data), prime_powers(len(data) + 1))]
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
 
     def agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -95,7 +97,10 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
         low, high = np.zeros(len(a), np.int64), np.full(len(a), length)
         while (low < high).any():
             middle = (low + high + 1) // 2
-            same = ((sums[a + middle] - sums[a]) * inverse[a]) == ((sums[b + middle] - sums[b]) * inverse[b])
+            same = np.ones(len(a), bool)
+            for part, down in hashes:
+                x, y = ((part[at + middle] - part[at]) % PRIME * down[at] % PRIME for at in (a, b))
+                same &= x == y
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
         return low
 

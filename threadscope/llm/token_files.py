@@ -88,7 +88,8 @@ class WordEncoder:
             yield first, last, ids, before[words.first]
 
 
-def _encoder(definition: str) -> WordEncoder:
+def encoder(definition: str) -> WordEncoder:
+    """The worker's encoder of a tokenizer definition; a worker keeps its table from task to task."""
     if definition not in _encoders:
         _encoders.clear()
         _encoders[definition] = WordEncoder(definition)
@@ -106,7 +107,7 @@ def write(docs: DataFrame, definition: str, folder: str, end_id: int, id_col: st
               .repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first()))
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, out, ids_of, ends, missing, total = _encoder(definition), None, [], [np.zeros(1, np.int64)], 0, 0
+        coder, out, ids_of, ends, missing, total = encoder(definition), None, [], [np.zeros(1, np.int64)], 0, 0
         kind = np.dtype("<u2" if coder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4")
         for batch in batches:
             if not len(batch):
