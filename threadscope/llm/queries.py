@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm import exact, mixing, near, packing, pieces, quality, suffixes, token_files, toxicity, warc
+from threadscope.llm import exact, lexical, mixing, near, packing, pieces, quality, suffixes, token_files, toxicity, warc
 from threadscope.session import workspace
 from threadscope.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     pieces = packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file(WORD_TOKENIZER).decode(), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return lexical.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=50)
