@@ -36,9 +36,9 @@ class ChunkEncoder:
         plain = self.library.decode(self.library.encode(probe)) == probe
         self.by_chunk = prefix and plain and not any(MARK in p.lstrip(MARK) or "\n" in p for p in pieces)
         self._mark_id = self.library.piece_to_id(MARK)
-        self._table = SpanTable(self._segment)
+        self._table = SpanTable(self.segment)
 
-    def _segment(self, spans: list[bytes]) -> list[list[int]]:
+    def segment(self, spans: list[bytes]) -> list[list[int]]:
         """The library puts one marker before any input: it stands for a chunk's own first
         marker, or goes, with the line feed it is kept apart by, from a chunk without one."""
         chunks = [s.decode() for s in spans]

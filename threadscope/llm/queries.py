@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm import exact, lexical, mixing, near, packing, pieces, quality, suffixes, token_files, toxicity, warc
+from threadscope.llm import alignment, exact, lexical, mixing, near, packing, pieces, quality, suffixes, token_files, toxicity, warc
 from threadscope.session import workspace
 from threadscope.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -86,6 +87,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged")
 
 
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    aligned, _ = alignment.align(read_table(spark, sf_dir, "documents"), tokenizer_file(BYTE_TOKENIZER).decode(),
+                                 tokenizer_file(PIECE_MODEL))
+    return aligned
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     pieces = packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file(WORD_TOKENIZER).decode(), end_id=2)

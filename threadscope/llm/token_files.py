@@ -39,7 +39,7 @@ MANIFEST = "shard long, path string, n_docs long, n_ids long"
 _encoders: dict[str, "WordEncoder"] = {}
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """Byte-level vocabularies write printable bytes as themselves and the others from code point 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -62,7 +62,7 @@ class WordEncoder:
                             " \n\t ", add_special_tokens=False).ids) == 0)
         self._pattern = regex.compile(steps[0]["pattern"]["Regex"]) if self.by_word else None
         self._special = [t["content"][:2] for t in spec["added_tokens"]]
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._table = SpanTable(lambda spans: [self._word(s.decode()) for s in spans])
 
     def _word(self, word: str) -> list[int]:
