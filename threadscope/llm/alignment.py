@@ -39,6 +39,8 @@ from threadscope.session import checkpoint
 
 #: Text per segment in bytes; a longer text is a segment of its own.
 SEGMENT = 1 << 24
+#: Distinct words that a worker keeps, and those that go to the first tokenizer together.
+WORDS, LEARNT = 300_000, 4096
 _ID_BITS = 20
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 _aligners: dict[int, "Aligner"] = {}
@@ -89,13 +91,16 @@ class Aligner(SpanRows):
         self.by_word = (self.b.by_chunk and spec["normalizer"] is None and split["type"] == "ByteLevel"
                         and not split["add_prefix_space"] and split.get("use_regex", True))
         vocabulary = self.a.get_vocab()
-        self._bytes_a = {i: bytes(letters.get(c, 0) for c in t) for t, i in vocabulary.items()}
+        self._bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self._bytes_a[i] = bytes(letters.get(c, 0) for c in token)
         library = self.b.library
         self._bytes_b = [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace(pieces.MARK, " ").encode()
                          for i, p in enumerate(map(library.id_to_piece, range(library.get_piece_size())))]
-        if max(len(self._bytes_b), max(vocabulary.values()) + 1) > 1 << _ID_BITS:
+        if max(len(self._bytes_a), len(self._bytes_b)) > 1 << _ID_BITS:
             raise ValueError(f"ids must fit in {_ID_BITS} bits")
-        super().__init__(limit=500_000)
+        self._sizes_a, self._sizes_b = (np.array(list(map(len, t))) for t in (self._bytes_a, self._bytes_b))
+        super().__init__(limit=WORDS)
 
     def _clear(self) -> None:
         super()._clear()
@@ -115,15 +120,24 @@ class Aligner(SpanRows):
         return np.flatnonzero(cut)
 
     def _learn(self, spans: list[bytes]) -> None:
-        coded_a = [e.ids for e in self.a.encode_batch([s.decode() for s in spans], add_special_tokens=False)]
-        coded_b = self.b.segment(spans)
-        kept = [b"".join([self._bytes_a[i] for i in x]) == s == b"".join([self._bytes_b[i] for i in y])
-                for s, x, y in zip(spans, coded_a, coded_b)]
-        coded_a, coded_b = ([x if k else [] for x, k in zip(coded, kept)] for coded in (coded_a, coded_b))
-        n_a, n_b = (np.fromiter(map(len, coded), np.int64, len(spans)) for coded in (coded_a, coded_b))
-        a, b = (np.fromiter(chain.from_iterable(coded), np.int64) for coded in (coded_a, coded_b))
-        ends_a = np.cumsum(np.fromiter((len(self._bytes_a[i]) for i in a.tolist()), np.int64, len(a)))
-        ends_b = np.cumsum(np.fromiter((len(self._bytes_b[i]) for i in b.tolist()), np.int64, len(b)))
+        ids_a, ids_b = [], self.b.segment(spans)
+        for at in range(0, len(spans), LEARNT):  # its results are much larger than the ids
+            coded = self.a.encode_batch_fast([s.decode() for s in spans[at:at + LEARNT]], add_special_tokens=False)
+            ids_a += [e.ids for e in coded]
+        length = np.fromiter(map(len, spans), np.int64, len(spans))
+        whole, tokens = np.ones(len(spans), bool), []
+        for ids, table, sizes in ((ids_a, self._bytes_a, self._sizes_a), (ids_b, self._bytes_b, self._sizes_b)):
+            count = np.fromiter(map(len, ids), np.int64, len(spans))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, count.sum())
+            sums = np.concatenate([[0], np.cumsum(sizes[flat])])
+            ends = np.cumsum(count)
+            whole &= sums[ends] - sums[ends - count] == length
+            if b"".join(map(table.__getitem__, flat.tolist())) != b"".join(spans):
+                whole &= [b"".join([table[i] for i in x]) == s for x, s in zip(ids, spans)]
+            tokens.append((flat, count))
+        # Words that a tokenizer doesn't give back have no tokens.
+        (a, n_a), (b, n_b) = ((flat[np.repeat(whole, count)], np.where(whole, count, 0)) for flat, count in tokens)
+        ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
         group_a, group_b = farthest(ends_a, ends_b)
         stops, size_b = np.unique(group_b, return_counts=True)
         size_a = np.bincount(np.searchsorted(stops, group_a), minlength=len(stops))
@@ -136,7 +150,7 @@ class Aligner(SpanRows):
         texts = [f"{','.join(texts_a[at_a[g]:at_a[g + 1]])}|{','.join(texts_b[at_b[g]:at_b[g + 1]])}" for g in range(len(stops))]
         at = np.concatenate([[0], np.cumsum(n_groups)]).tolist()
         self.groups += [";".join(texts[x:y]) for x, y in zip(at, at[1:])]
-        self.measures = np.concatenate([self.measures, np.stack([n_a, n_b, n_groups, n_links, ~np.array(kept)], 1)])
+        self.measures = np.concatenate([self.measures, np.stack([n_a, n_b, n_groups, n_links, ~whole], 1)])
 
         # Ids repeated in a group count with their numbers, so that only distinct pairs are made.
         left, a, times_a = _counted(np.searchsorted(stops, group_a), a)
@@ -159,7 +173,7 @@ class Aligner(SpanRows):
         marked = pc.or_(pc.equal(pc.binary_length(texts), 0), pc.match_substring(texts, pieces.MARK))
         texts = pc.if_else(marked, empty, pc.binary_join_element_wise(empty, texts, space))
         data, offsets = buffer_of(texts)
-        for first, last in runs(offsets):
+        for first, last in runs(offsets, 1 << 20):
             part, cuts = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
             starts = self.starts(part, cuts)
             ends = np.append(starts[1:], len(part))[:len(starts)]

@@ -35,7 +35,7 @@ _BASES = [(base, pow(base, -1, int(PRIME))) for base in (0x2545F491, 0x5851F42D)
 _UNREDUCED = 1 << 24
 
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
-_prime_powers = [(np.ones(1, np.uint64), np.ones(1, np.uint64)) for _ in _BASES]
+_prime_powers = [(np.ones(1, np.uint32), np.ones(1, np.uint32)) for _ in _BASES]
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,12 +55,14 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def prime_powers(n: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Powers of each base and of its inverse modulo PRIME, for exponents below n."""
     if len(_prime_powers[0][0]) < n:
+        size = max(n, RUN_BYTES + 1)
         for i, pair in enumerate(_BASES):
             tables = []
             for base, table in zip(pair, _prime_powers[i]):
-                while len(table) < max(n, RUN_BYTES + 1):
+                while len(table) < size:
                     step = np.uint64(pow(base, len(table), int(PRIME)))
-                    table = np.concatenate([table, table * step % PRIME])
+                    more = table[:size - len(table)] * step % PRIME
+                    table = np.concatenate([table, more.astype(np.uint32)])
                 tables.append(table)
             _prime_powers[i] = tuple(tables)
     return _prime_powers
