@@ -22,8 +22,9 @@ from threadscope.sources import sinks
 from threadscope.streaming import queries as streaming_queries
 
 
-#: Parameters holding whole numbers, and those holding lists; all others are texts.
-NUMBERS, LISTS = ("n", "k", "max_depth", "cutoff", "years"), ("words", "years")
+#: Parameters holding whole numbers, lists, and yes or no; all others are texts.
+NUMBERS, LISTS = ("n", "k", "max_depth", "cutoff", "years", "factors", "gap"), ("words", "years")
+FLAGS, ANSWERS = ("refresh",), {"yes": True, "true": True, "no": False, "false": False}
 
 
 def available(*modules) -> dict:
@@ -40,7 +41,7 @@ def options(pairs: list[str]) -> dict:
     """Parameters from NAME=VALUE texts."""
     found = {}
     for name, _, text in (pair.partition("=") for pair in pairs):
-        kind = int if name in NUMBERS else str
+        kind = int if name in NUMBERS else ANSWERS.__getitem__ if name in FLAGS else str
         found[name] = [kind(part) for part in text.split(",")] if name in LISTS else kind(text)
     return found
 
@@ -69,10 +70,10 @@ def main(argv: list[str] | None = None) -> int:
     found = over_tables if args.command == "run" else over_dumps
     if args.query not in found:
         parser.error(f"unknown name {args.query!r}; see `list`")
-    parameters = options(args.options)
     try:
+        parameters = options(args.options)
         inspect.signature(found[args.query]).bind(None, None, **parameters)
-    except TypeError as e:
+    except (TypeError, ValueError, KeyError) as e:
         parser.error(f"{args.query}: {e}")
     from pyspark.sql import SparkSession
 

@@ -71,9 +71,15 @@ def truncated_long(x: str | Column) -> Column:
     """Integer value of a number held as text, truncated toward zero.
 
     Accepts integer and decimal text ("1136073600.0", "7.9"); anything
-    else, or a value out of range, gives null instead of an error.
+    else, or a value out of range, gives null instead of an error. The
+    decimals of a plain number are cut off as text, as a cast would round
+    those beyond the eighteenth.
     """
-    return _col(x).try_cast("decimal(38,18)").try_cast("bigint")
+    x = _col(x)
+    number = x.try_cast("decimal(38,18)")
+    whole = F.coalesce(F.substring_index(x, ".", 1).try_cast("bigint"), F.lit(0))
+    plain = number.isNotNull() & x.contains(".") & ~F.lower(x).contains("e")
+    return F.when(plain, whole).otherwise(number.try_cast("bigint"))
 
 
 def post_kind(name: str | Column, other: str | None = None) -> Column:

@@ -99,8 +99,8 @@ def monthly_active_authors(posts: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame, key: str = "name", order: str = "retrieved_on") -> DataFrame:
     """One row per key: the row with the greatest `order` value.
 
-    A hash aggregate with `max_by`, so no sort and no window; rows equal
-    in key and order are copies, so any of them may win.
+    An aggregate with `max_by`, combined before the shuffle, so no window;
+    rows equal in key and order are copies, so any of them may win.
     """
     cols = [c for c in rows.columns if c != key]
     packed = F.struct(*[F.col(c) for c in cols])
@@ -186,11 +186,12 @@ def thread_lifetimes(comments: DataFrame, submissions: DataFrame, accuracy: int
     latest = latest_versions(comments.select("name", "link_id", "created_utc", "retrieved_on"))
     subs = (latest_versions(submissions.select("name", "created_utc", "retrieved_on"))
             .select(F.col("name").alias("link_id"), F.col("created_utc").alias("submission_utc")))
-    timed = latest.join(subs, "link_id", "left")
-    delay = F.col("created_utc") - F.col("submission_utc")
-    return (timed.groupBy("link_id")
-            .agg(F.first("submission_utc", ignorenulls=True).alias("submission_utc"),
-                 F.count(F.lit(1)).alias("comments"),
+    # Grouped before the join: then a very large thread is one row there, not a hot key.
+    return (latest.groupBy("link_id")
+            .agg(F.count(F.lit(1)).alias("comments"),
                  F.min("created_utc").alias("first_comment_utc"),
                  F.max("created_utc").alias("last_comment_utc"),
-                 F.percentile_approx(delay, 0.5, accuracy).alias("median_delay")))
+                 F.percentile_approx("created_utc", 0.5, accuracy).alias("_median"))
+            .join(subs, "link_id", "left")
+            .select("link_id", "submission_utc", "comments", "first_comment_utc", "last_comment_utc",
+                    (F.col("_median") - F.col("submission_utc")).alias("median_delay")))

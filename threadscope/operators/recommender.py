@@ -10,8 +10,8 @@ Top-n for rank 1: a predicted score is one author number u times one
 community number v, so every author with u >= 0 ranks communities by v
 descending and every author with u < 0 by v ascending. The two global
 orders are numbered once, in parallel, and each request joins the first
-n positions of its order. That replaces a per-author scan of all
-communities. Higher ranks use `ALSModel.recommendForUserSubset`.
+n positions of its order. Models of higher rank search their communities in
+order of factor length (see `retrieval`). Neither scores every pair.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from threadscope.operators.affinity import (
     author_ids, community_ids, dense_index, encode_ratings, merged_ratings,
 )
+from threadscope.operators.joins import join_spread
+from threadscope.operators.retrieval import top_products
 from threadscope.session import checkpoint
 from threadscope.sources.tables import read_written
 
@@ -147,9 +149,13 @@ def _require_rank_one(bundle: RecommenderBundle) -> None:
         raise ValueError(f"this report needs a rank-1 model, not rank {bundle.model.rank}")
 
 
+def _community_factors(bundle: RecommenderBundle) -> DataFrame:
+    return _factor(bundle.model.itemFactors, "community_id", "v").join(bundle.community_ids, "community_id")
+
+
 def _rank_one_orders(bundle: RecommenderBundle, positions: int) -> DataFrame:
     """(desc, pos, community, v): the first `positions` of both community orders, by name."""
-    items = decode_communities(_factor(bundle.model.itemFactors, "community_id", "v"), bundle.community_ids)
+    items = _community_factors(bundle)
     out = None
     for desc in (True, False):
         order = [F.col("v").desc() if desc else F.col("v").asc(), F.col("community_id").asc()]
@@ -162,7 +168,7 @@ def _rank_one_orders(bundle: RecommenderBundle, positions: int) -> DataFrame:
 def community_order(bundle: RecommenderBundle) -> DataFrame:
     """(community, pos): the communities numbered from 0 by descending factor of a rank-1 model."""
     _require_rank_one(bundle)
-    items = decode_communities(_factor(bundle.model.itemFactors, "community_id", "v"), bundle.community_ids)
+    items = _community_factors(bundle)
     return dense_index(items, [F.col("v").desc(), F.col("community_id").asc()], "pos").select("community", "pos")
 
 
@@ -179,42 +185,41 @@ def recommend(bundle: RecommenderBundle, requests: DataFrame) -> DataFrame:
     and n >= 1, ranked from 0 by descending score; other requests get none.
     The request frame may carry any key columns besides author and n.
     """
-    spark = bundle.author_ids.sparkSession
-    keys = [c for c in requests.columns if c not in ("author", "n")]
-    users = _factor(bundle.model.userFactors, "author_id", "u")
+    users = bundle.model.userFactors.select(F.col("id").alias("author_id"), F.col("features").alias("vector"))
     valid = (requests.where(F.col("author").isNotNull() & F.col("n").isNotNull() & (F.col("n") >= 1))
-             .join(bundle.author_ids, "author")
-             .join(users, "author_id"))
-    if bundle.model.rank != 1:
-        return _recommend_general(bundle, valid, keys)
+             .join(bundle.author_ids, "author").join(users, "author_id").drop("author_id"))
+    return best_communities(bundle, valid)
+
+
+def best_communities(bundle: RecommenderBundle, requests: DataFrame) -> DataFrame:
+    """As `recommend`, for requests that bring their author's factors as `vector`."""
+    keys = [c for c in requests.columns if c not in ("author", "n", "vector")]
     n_items = bundle.model.itemFactors.count()
-    wanted = valid.select(*keys, "author", "author_id", "u",
-                          F.least(F.col("n").cast("long"), F.lit(n_items)).alias("take"))
+    wanted = requests.withColumn("take", F.least(F.col("n").cast("long"), F.lit(n_items)).cast("int")).drop("n")
+    if bundle.model.rank != 1:
+        askers = wanted.groupBy(F.col("author").alias("asker")).agg(F.first("vector").alias("vector"), F.max("take").alias("take"))
+        items = bundle.model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("vector"))
+        best = top_products(askers, items).withColumnsRenamed({"asker": "author", "item": "community_id"})
+        recs = wanted.drop("vector").join(best, "author").where(F.col("rank") < F.col("take"))
+        return decode_communities(recs, bundle.community_ids).select(*keys, "author", "rank", "community", "score")
+    wanted = wanted.withColumn("u", F.col("vector")[0].cast("double")).drop("vector")
     max_take = wanted.agg(F.max("take")).first()[0] or 0
-    orders = _rank_one_orders(bundle, int(max_take))
-    slots = wanted.select(*keys, "author", "u", (F.col("u") >= 0).alias("desc"),
-                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("take") - 1)).alias("pos"))
-    recs = slots.join(orders, ["desc", "pos"])
-    return recs.select(*keys, "author", F.col("pos").cast("int").alias("rank"), "community",
-                       (F.col("u") * F.col("v")).alias("score"))
+    # Places in the ascending order are numbered -1, -2, ... to tell them from the descending one.
+    orders = _rank_one_orders(bundle, int(max_take)).select(
+        F.when(F.col("desc"), F.col("pos")).otherwise(-1 - F.col("pos")).alias("slot"), "community", "v")
+    slots = (wanted.withColumn("pos", F.explode(F.sequence(F.lit(0), F.col("take") - 1)))
+             .withColumn("slot", F.when(F.col("u") >= 0, F.col("pos")).otherwise(-1 - F.col("pos")).cast("long")))
+    # Every author asks for the first places, so these are spread over tasks.
+    return join_spread(slots, orders, "slot", "author").select(
+        *keys, "author", F.col("pos").alias("rank"), "community", (F.col("u") * F.col("v")).alias("score"))
 
 
 def decode_communities(recs: DataFrame, community_ids: DataFrame) -> DataFrame:
-    """Replace community ids in recommendation rows by names, keeping rank and score."""
-    return recs.join(community_ids, "community_id")
-
-
-def _recommend_general(bundle: RecommenderBundle, valid: DataFrame, keys: list[str]) -> DataFrame:
-    """Top-n by the model's own batch top-k, for ranks above 1."""
-    max_n = valid.agg(F.max("n")).first()[0] or 0
-    users = valid.select(F.col("author_id")).distinct()
-    recs = bundle.model.recommendForUserSubset(users, int(max_n))
-    flat = recs.select("author_id", F.posexplode("recommendations").alias("rank", "r")).select(
-        "author_id", "rank", F.col("r.community_id").alias("community_id"),
-        F.col("r.rating").cast("double").alias("score"))
-    return (valid.join(flat, "author_id").where(F.col("rank") < F.col("n"))
-            .transform(lambda df: decode_communities(df, bundle.community_ids))
-            .select(*keys, "author", F.col("rank").cast("int").alias("rank"), "community", "score"))
+    """Replace community ids in recommendation rows by names, keeping rank and score.
+
+    One community may be recommended to a large share of authors, so its rows are spread over tasks.
+    """
+    return join_spread(recs, community_ids, "community_id", "author")
 
 
 def recommend_for_all(bundle: RecommenderBundle, n: int = 10) -> DataFrame:

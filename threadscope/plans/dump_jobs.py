@@ -35,11 +35,11 @@ def year_archive(spark: SparkSession, out: str, submissions: str, years: Iterabl
 
 
 def recommend(spark: SparkSession, out: str, comments: str, submissions: str, author: str, n: int = 10,
-              model: str | None = None) -> DataFrame:
+              model: str | None = None, refresh: bool = False) -> DataFrame:
     """The `n` communities predicted to suit an author, as report text.
 
-    The model is kept in the `model` folder and reused by later calls.
+    The model is kept in the `model` folder and reused by later calls, unless `refresh` asks for a new one.
     """
     lines = dumps.read_json_lines(spark, [comments, submissions])
     request = spark.createDataFrame([(0, author, n)], "request_id long, author string, n int")
-    return jobs.dumped_recommendation_job(lines, request, model or os.path.join(out, "model"), out)
+    return jobs.dumped_recommendation_job(lines, request, model or os.path.join(out, "model"), out, refresh)

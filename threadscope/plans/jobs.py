@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.columns import truncated_long, utc_year
 from threadscope.functions.keywords import DEFAULT_WORDS
-from threadscope.operators import activity, affinity, recommender, threads
+from threadscope.operators import activity, affinity, newcomers, recommender, threads
 from threadscope.plans import versioned
 from threadscope.sources import dumps, sinks
 
@@ -106,6 +106,21 @@ def dumped_recommendation_job(lines: DataFrame, requests: DataFrame, model_path:
     return recommendation_job(posts, requests, model_path, os.path.join(output, "reports"), refresh)
 
 
+def newcomer_job(posts: DataFrame, model_path: str, output: str, cutoff: int, n: int = 10, factors: int = 1,
+                 refresh: bool = False) -> DataFrame:
+    """Train on the posts before `cutoff`, save the model, and serve the authors who first post later from it."""
+    spark = posts.sparkSession
+    posts = posts.where(F.col("author").isNotNull() & F.col("community").isNotNull())
+    earlier, later = posts.where(F.col("created_utc") < cutoff), posts.where(F.col("created_utc") >= cutoff)
+    path = os.path.join(model_path, f"before-{cutoff}")
+    if earlier.isEmpty():
+        return spark.createDataFrame([], "author string, rank int, community string, score double")
+    recommender.load_or_train(earlier, path, refresh, factors)
+    saved = recommender.load_recommender(spark, path, recommender.latest_complete_version(spark, path, factors))
+    sinks.write_result(newcomers.recommend_to_newcomers(saved, later, n), output)
+    return spark.read.parquet(output)
+
+
 # --- Current tables kept by upsert -------------------------------------------------------
 
 

@@ -79,11 +79,12 @@ def dump_keyword_reply_distance(spark: SparkSession, base: str, words=DEFAULT_WO
     return jobs.dumped_keyword_depth_job(lines, out, words, max_depth)["summary"]
 
 
-def dump_community_recommendations(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+def dump_community_recommendations(spark: SparkSession, base: str, state: str | None = None,
+                                   refresh: bool = False) -> DataFrame:
     """The recommender job from the raw dumps to one text report per servable request."""
     out = workspace(spark, "dump_community_recommendations")
     return jobs.dumped_recommendation_job(tables.dump_lines(spark, base), tables.recommend_requests(spark, base),
-                                          os.path.join(state or out, "model"), out)
+                                          os.path.join(state or out, "model"), out, refresh)
 
 
 # --- Score and volume --------------------------------------------------------------------
@@ -397,11 +398,12 @@ def train_recommender(spark: SparkSession, base: str) -> DataFrame:
     return recommender.factor_table(saved)
 
 
-def load_or_train_recommender(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
-    """Train on first use, then reuse the complete save; returns both runs' model facts."""
+def load_or_train_recommender(spark: SparkSession, base: str, state: str | None = None,
+                              refresh: bool = False) -> DataFrame:
+    """Train on first use, or when asked to refresh, then reuse the complete save; returns both runs' model facts."""
     path = state or workspace(spark, "load_or_train_recommender")
     posts = _activity(spark, base)
-    first, trained_first = recommender.load_or_train(posts, path)
+    first, trained_first = recommender.load_or_train(posts, path, refresh)
     second, trained_second = recommender.load_or_train(posts, path)
     rows = [(run, trained, bundle.model.rank, recommender.factor_table(bundle).count())
             for run, trained, bundle in (("first", trained_first, first), ("second", trained_second, second))]
@@ -427,11 +429,25 @@ def recommend_for_all_authors(spark: SparkSession, base: str, n: int = 10) -> Da
     return recommender.recommend_for_all(bundle, n)
 
 
-def community_recommendations(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+def multi_factor_recommendations(spark: SparkSession, base: str, n: int = 10, factors: int = 8) -> DataFrame:
+    """The 10 best communities for every rated author by a model of several factors, which tells tastes apart."""
+    return recommender.recommend_for_all(recommender.build_recommender(_activity(spark, base), rank=factors), n)
+
+
+def new_author_recommendations(spark: SparkSession, base: str, cutoff: int = foresight.CUTOFF, n: int = 10,
+                               factors: int = 1, state: str | None = None, refresh: bool = False) -> DataFrame:
+    """The 10 best communities for authors who first posted after the model was trained."""
+    out = workspace(spark, "new_author_recommendations")
+    posts = _posts(spark, base, ("name", "author", "community", "created_utc"))
+    return jobs.newcomer_job(posts, os.path.join(state or out, "model"), os.path.join(out, "result"), cutoff, n, factors, refresh)
+
+
+def community_recommendations(spark: SparkSession, base: str, state: str | None = None,
+                              refresh: bool = False) -> DataFrame:
     """The recommender job: model saved with a manifest, reports written per request."""
     out = workspace(spark, "community_recommendations")
     return jobs.recommendation_job(_activity(spark, base), tables.recommend_requests(spark, base),
-                                   os.path.join(state or out, "model"), os.path.join(out, "reports"))
+                                   os.path.join(state or out, "model"), os.path.join(out, "reports"), refresh)
 
 
 def similar_communities(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
