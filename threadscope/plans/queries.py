@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.keywords import DEFAULT_WORDS
 from threadscope.operators import (
-    activity, affinity, approx, foresight, influence, onset, quality, recommender, threads,
+    activity, affinity, approx, cores, foresight, influence, onset, quality, recommender, sessions, threads,
 )
 from threadscope.plans import jobs
 from threadscope.session import checkpoint, workspace
@@ -157,6 +157,12 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return activity.late_arrivals(tables.comments(spark, base, ["created_utc", "retrieved_on"]))
 
 
+def author_sessions(spark: SparkSession, base: str, gap: int = sessions.GAP) -> DataFrame:
+    """Each author's posting split at pauses of over half an hour: how long they stay and how many communities they visit."""
+    posts = _posts(spark, base, ("name", "author", "community", "created_utc", "retrieved_on"))
+    return sessions.author_sessions(posts, gap)
+
+
 # --- Estimates ---------------------------------------------------------------------------
 
 
@@ -303,6 +309,13 @@ def author_influence(spark: SparkSession, base: str) -> DataFrame:
     return influence.author_influence(links)
 
 
+def discussion_cores(spark: SparkSession, base: str) -> DataFrame:
+    """Authors who keep discussions going: how deep in the reply network's densely linked cores each one sits."""
+    links = influence.author_replies(tables.comments(spark, base, ["name", "parent_id", "author", "retrieved_on"]),
+                                     tables.submissions(spark, base, ["name", "author", "retrieved_on"]))
+    return cores.discussion_cores(links)
+
+
 def thread_depths(spark: SparkSession, base: str) -> DataFrame:
     """Per thread: comments, deepest reply chain, and comments whose chain never ends."""
     return threads.thread_depths(tables.comments(spark, base, ["name", "parent_id", "link_id"]))
