@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.operators.joins import seat
-from threadscope.session import checkpoint, checkpoint_and_test
+from threadscope.session import checkpoint, store_and_test
 
 
 def discussion_cores(links: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def discussion_cores(links: DataFrame) -> DataFrame:
         counts = ways.join(levels, ["target", "seat"]).groupBy("author", "level").agg(F.count(F.lit(1)).alias("n"))
         reached = (counts.withColumn("_at_least", F.sum("n").over(best_first))
                    .groupBy("author").agg(F.max(F.least("level", "_at_least")).alias("_reached")))
-        state, falling = checkpoint_and_test(
+        state, falling = store_and_test(
             state.join(reached, "author").select("author", "partners", "seats", F.col("core").alias("_old"),
                                                  F.least("core", "_reached").alias("core")), F.col("core") < F.col("_old"))
         state = state.drop("_old")

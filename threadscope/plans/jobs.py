@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.columns import truncated_long, utc_year
 from threadscope.functions.keywords import DEFAULT_WORDS
-from threadscope.operators import activity, affinity, newcomers, recommender, threads
+from threadscope.operators import activity, affinity, month_summaries, newcomers, recommender, threads
 from threadscope.plans import versioned
+from threadscope.session import checkpoint
 from threadscope.sources import dumps, sinks
 
 # Keys under which dumps name a post's community, in order of preference.
@@ -139,6 +140,26 @@ def upsert_latest(batch: DataFrame, state: str, key: str = "name", order: str =
     return current_table(batch.sparkSession, state, key, order)
 
 
+def month_span_job(posts: DataFrame, state: str) -> DataFrame:
+    """Activity over every span of months, from summaries kept under `state`.
+
+    Months that have a summary are not read again, so they must be complete
+    when they are first summarised.
+    """
+    spark = posts.sparkSession
+
+    def each_once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["month"])
+
+    done = [month for row in versioned.commits(spark, state) for month in row["labels"]]
+    fresh = checkpoint(month_summaries.month_summaries(
+        posts.where(month_summaries.outside_months("created_utc", done))))
+    months = [row["month"] for row in fresh.select("month").collect()]  # one row per month
+    if months or not done:
+        versioned.commit(fresh, state, each_once, months)
+    return month_summaries.month_spans(versioned.current(spark, state, each_once))
+
+
 # --- Monthly dump loading ----------------------------------------------------------------
 
 

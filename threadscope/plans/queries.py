@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.keywords import DEFAULT_WORDS
 from threadscope.operators import (
-    activity, affinity, approx, cores, foresight, influence, onset, quality, recommender, sessions, threads,
+    activity, affinity, approx, cores, endings, foresight, influence, onset, quality, recommender, sessions, threads,
 )
-from threadscope.plans import jobs
+from threadscope.plans import jobs, word_index
 from threadscope.session import checkpoint, workspace
 from threadscope.sources import dumps, sinks, tables
 
@@ -71,6 +71,13 @@ def monthly_dump_upsert(spark: SparkSession, base: str, state: str | None = None
     return jobs.monthly_dump_upsert(tables.dump_lines(spark, base), state or workspace(spark, "monthly_dump_upsert"))
 
 
+def dump_word_index(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Every word of the dumped comments with its number of comments and first dump, from an index kept dump by dump."""
+    state = state or workspace(spark, "dump_word_index")
+    word_index.add_dumps(tables.dump_lines(spark, base, ["dump", "line"]), state)
+    return word_index.word_counts(spark, state)
+
+
 def dump_keyword_reply_distance(spark: SparkSession, base: str, words=DEFAULT_WORDS,
                                 max_depth: int = threads.DEFAULT_MAX_DEPTH) -> DataFrame:
     """The keyword depth job from the raw comment dumps to its one-row summary."""
@@ -186,6 +193,12 @@ def approx_top_communities(spark: SparkSession, base: str) -> DataFrame:
     return approx.top_communities_by_share(_posts(spark, base, ("community",)))
 
 
+def activity_by_month_span(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Active authors and the median score over every span of months, from one stored summary per month."""
+    return jobs.month_span_job(_posts(spark, base, ("author", "score", "created_utc")),
+                               state or workspace(spark, "activity_by_month_span"))
+
+
 # --- Crawl quality -----------------------------------------------------------------------
 
 
@@ -302,6 +315,11 @@ def keyword_onset_by_thread_length(spark: SparkSession, base: str, words=DEFAULT
     return onset.onset_by_length(onset.thread_onsets(comments, words))
 
 
+def keyword_discussion_endings(spark: SparkSession, base: str, words=DEFAULT_WORDS) -> DataFrame:
+    """Whether comments with a keyword end their discussions: answers and followers by depth, with and without one."""
+    return endings.discussion_endings(tables.comments(spark, base, ["name", "parent_id", "body"]), words)
+
+
 def author_influence(spark: SparkSession, base: str) -> DataFrame:
     """Authors' standing in the reply network: who draws replies from authors who draw replies themselves."""
     links = influence.author_replies(tables.comments(spark, base, ["name", "parent_id", "author", "retrieved_on"]),

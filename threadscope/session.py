@@ -50,6 +50,19 @@ def checkpoint_and_test(df: DataFrame, condition: Column) -> tuple[DataFrame, bo
     return saved, bool(seen.get["any"])
 
 
+def store_and_test(df: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
+    """As `checkpoint_and_test`, by way of a written table.
+
+    A checkpoint keeps the size that Spark estimated for it, and a join's
+    estimate is the product of its sides. In a loop that joins a table with
+    itself the estimates outgrow any number and planning slows to a halt.
+    A table read back has its true size.
+    """
+    seen, path = Observation(), workspace(df.sparkSession, "round")
+    df.observe(seen, F.bool_or(condition).alias("any")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), bool(seen.get["any"])
+
+
 def workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for a job's written tables, beside the checkpoints.
 

@@ -248,3 +248,32 @@ def keyword_reply_distance(comments: DataFrame, out: str, words: Iterable[str] =
 
     query = run_until_caught_up(comments.writeStream.foreachBatch(refresh), _ckpt(out, "walk"), once)
     return outcome([query], result, once)
+
+
+def first_replies(comments: DataFrame, submissions: DataFrame, out: str, once: bool = True) -> DataFrame | Running:
+    """Keep (name, posted_utc, first_reply_utc, delay) current for every submission as posts arrive.
+
+    Both streams add to one running minimum per name, so a reply counts
+    however late it comes and whether or not its submission came first.
+    Only names that a batch changes are written.
+    """
+    spark, none = comments.sparkSession, F.lit(None).cast("bigint")
+    seen = submissions.select("name", F.col("created_utc").alias("posted_utc"), none.alias("first_reply_utc"),
+                              F.lit(True).alias("submitted"))
+    replies = comments.where(F.col("parent_id").isNotNull()).select(
+        F.col("parent_id").alias("name"), none.alias("posted_utc"), F.col("created_utc").alias("first_reply_utc"),
+        F.lit(False).alias("submitted"))
+    firsts = seen.unionByName(replies).groupBy("name").agg(
+        F.min("posted_utc").alias("posted_utc"), F.min("first_reply_utc").alias("first_reply_utc"),
+        F.max("submitted").alias("submitted"))
+    log = os.path.join(out, "changes")
+    query = run_until_caught_up(firsts.writeStream.outputMode("update")
+                                .foreachBatch(change_log_writer(log, ["name"], SNAPSHOT_EVERY)),
+                                _ckpt(out, "firsts"), once)
+
+    def result() -> DataFrame:
+        current = current_from_changes(spark, log, ["name"], schema=firsts.schema)
+        return current.where("submitted").select(
+            "name", "posted_utc", "first_reply_utc", (F.col("first_reply_utc") - F.col("posted_utc")).alias("delay"))
+
+    return outcome([query], result, once)

@@ -67,3 +67,9 @@ def streaming_keyword_reply_distance(spark: SparkSession, base: str, state: str
     """The keyword walk summary, refreshed after every batch."""
     return jobs.keyword_reply_distance(_stream(spark, base, "forum_comments"),
                                        state or workspace(spark, "streaming_keyword_reply_distance"))
+
+
+def streaming_first_replies(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """How long each submission waits for its first reply, kept current as posts arrive."""
+    return jobs.first_replies(_stream(spark, base, "forum_comments"), _stream(spark, base, "forum_submissions"),
+                              state or workspace(spark, "streaming_first_replies"))
