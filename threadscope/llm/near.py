@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadscope.llm.components import components
-from threadscope.llm.skew import join_groups
+from threadscope.llm.skew import join_groups, keep_ids
 from threadscope.llm.texts import LOWER, Words, buffer_of, mix, runs
 from threadscope.operators.joins import join_spread
 from threadscope.session import checkpoint
@@ -140,7 +140,7 @@ def digests(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFram
 
 def _sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """(id, shingles) of the documents in `ids`."""
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
+    source = keep_ids(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), ids, "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,12 +161,12 @@ def _joined(pairs: DataFrame, lookup: DataFrame, **columns: str) -> DataFrame:
     """
     a, b = (lookup.select(F.col("id").alias(side), *[F.col(c).alias(f"{n}_{side}") for n, c in columns.items()])
             for side in "ab")
-    return join_spread(checkpoint(pairs), a, "a", "b").join(b, "b")
+    return join_spread(pairs, a, "a", "b").join(b, "b")
 
 
 def _sifted(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs that their sketches do not exclude."""
-    pairs = _joined(pairs, sketches, n="n_shingles", s="sketches").select("a", "b", "n_a", "s_a", "n_b", "s_b")
+    pairs = _joined(checkpoint(pairs), sketches, n="n_shingles", s="sketches").select("a", "b", "n_a", "s_a", "n_b", "s_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
@@ -178,16 +178,22 @@ def _sifted(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, T.StructType([pairs.schema["a"], pairs.schema["b"]]))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose full sets reach the similarity."""
-    pairs = _joined(pairs, sets, set="shingles")
+def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """The (a, b) pairs whose full sets reach the similarity; only their sets are built."""
+    pairs = checkpoint(pairs)
+    ids = checkpoint(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct())
+    sets = checkpoint(_sets(docs, ids, id_col, text_col, width).dropDuplicates(["id"]))
+    joined = _joined(pairs, sets, set="shingles")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
-    return pairs.where(100 * common >= percent * union).select("a", "b")
+    return joined.where(100 * common >= percent * union).select("a", "b")
 
 
 def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of different components in one bucket that the sketches let through."""
+    """Pairs of different components in one bucket that the sketches let through, each once.
+
+    Documents that share several buckets are paired in the first of them.
+    """
     rows = checkpoint(buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")))
     mixed = (rows.groupBy("key").agg(F.min("label").alias("_low"), F.max("label").alias("_high"),
                                      F.count(F.lit(1)).alias("_n"))
@@ -197,23 +203,32 @@ def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, percent:
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)))
              .join(sketches, "id")
              .select("key", F.least("_cell", "_other").alias("i"), F.greatest("_cell", "_other").alias("j"),
-                     "id", "label", "n_shingles", "sketches"))
+                     "id", "label", "_cell", "n_shingles", "sketches", "bands"))
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
-        ids, labels, sizes = (block.column(c).to_numpy() for c in ("id", "label", "n_shingles"))
+        key, i, j = (block.column(c)[0].as_py() for c in ("key", "i", "j"))
+        ids, labels, cells, sizes = (block.column(c).to_numpy() for c in ("id", "label", "_cell", "n_shingles"))
         maps, found = _bitmaps(block.column("sketches")), []
+        bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         for at in range(0, len(ids), 128):
             s = slice(at, at + 128)
             apart = (ids[s, None] < ids[None]) & (labels[s, None] != labels[None])
+            if i != j:  # pairs within a cell meet in the cell's own block
+                apart &= cells[s, None] != cells[None]
             x, y = np.nonzero(apart)
-            keep = may_link(sizes[s][x], maps[s][x], sizes[y], maps[y], percent) if len(x) else np.zeros(0, bool)
-            found.append((ids[s][x[keep]], ids[y[keep]]))
-        return pa.table({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
+            if len(x):
+                keep = may_link(sizes[s][x], maps[s][x], sizes[y], maps[y], percent)
+                x, y = x[keep] + at, y[keep]
+                shared = (bands[x] == bands[y]).argmax(1)
+                here = bands[x, shared] == key
+                found.append((ids[x[here]], ids[y[here]]))
+        a, b = (np.concatenate(f) for f in zip(*found)) if found else (ids[:0], ids[:0])
+        return pa.table({"a": a, "b": b})
 
     kind = sketches.schema["id"].dataType
     return dealt.groupBy("key", "i", "j").applyInArrow(
-        compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])).distinct()
+        compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -229,19 +244,18 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     known = every.where(F.col("id").isNotNull() & F.col("set_hash").isNotNull())
     same = checkpoint(known.groupBy("set_hash").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("_rows")))
     firsts = known.join(same.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    sketches = firsts.select("id", "n_shingles", "sketches")
+    sketches = firsts.select("id", "n_shingles", "sketches", "bands")
 
     keyed = firsts.select("id", F.explode("bands").alias("key"))
     shared = (keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).drop("_n"))
     buckets = checkpoint(keyed.join(shared, "key"))
-    sets = checkpoint(_sets(docs, buckets.select("id").distinct(), id_col, text_col, shingle_words)
-                      .dropDuplicates(["id"]))
+    confirm = docs, id_col, text_col, shingle_words, percent
     stars = buckets.where(F.col("id") != F.col("first_id")).select(
         F.col("first_id").alias("a"), F.col("id").alias("b")).distinct()
-    links = checkpoint(_confirmed(_sifted(stars, sketches, percent), sets, percent))
+    links = checkpoint(_confirmed(_sifted(stars, sketches, percent), *confirm))
     labels = components(links, "a", "b")
-    more = checkpoint(_confirmed(_across(buckets.select("key", "id"), labels, sketches, percent), sets, percent))
+    more = checkpoint(_confirmed(_across(buckets.select("key", "id"), labels, sketches, percent), *confirm))
     labels = components(more.unionByName(labels.select(F.col("label").alias("a"), F.col("id").alias("b"))), "a", "b")
 
     groups = checkpoint(same.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left")
@@ -256,5 +270,5 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents with one of each near-duplicate group, all columns unchanged."""
-    gone = near_groups(docs, id_col, **options).where(~F.col("kept")).select(id_col)
-    return docs.join(gone, id_col, "left_anti")
+    gone = checkpoint(near_groups(docs, id_col, **options).where(~F.col("kept")).select(id_col).distinct())
+    return keep_ids(docs, gone, id_col, "left_anti").select(*docs.columns)

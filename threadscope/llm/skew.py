@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARE = 1000
+#: Ids sent to every task at most: about 16 MB.
+SENT_IDS = 1_000_000
+
+
+def keep_ids(rows: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose `key` is in `ids` (with `left_anti`: isn't), a stored table of distinct ids.
+
+    A few ids go to the rows; only where there are more do whole rows, which
+    may hold long texts, move to the ids.
+    """
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, key, how)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
