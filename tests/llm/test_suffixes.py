@@ -45,6 +45,20 @@ def test_removed_bytes_match_brute_force(spark, monkeypatch, block):
     assert got == brute(rows, 100)
 
 
+def test_long_texts_are_anchored_in_pieces(spark, monkeypatch):
+    long_text = " ".join(random.Random(2).choices(["one", "two", "three", "fourteen"], k=900))
+    rows = [(1, long_text), (2, "x" + long_text[1000:] + "y" * 150), (3, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    offsets, data = np.array([0, len(long_text)]), np.frombuffer(long_text.encode(), np.uint8)
+    whole = suffixes.anchored_ranges(data, offsets, 100)
+    monkeypatch.setattr(suffixes, "PIECE", 700)
+    text, low, high, anchor = suffixes.anchored_ranges(data, offsets, 100)
+    assert np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high)]).tolist() == list(range(len(long_text) - 99))
+    assert np.repeat(anchor, high - low + 1).tolist() == np.repeat(whole[3], whole[2] - whole[1] + 1).tolist()
+    got = {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in suffixes.drop_repeats(docs).collect()}
+    assert got == brute(rows, 100)
+
+
 def test_suffix_order_is_lexicographic():
     draw = random.Random(1)
     data = b"".join(draw.choice([b"abcab" * 8, b"abcac" * 8, b"zz", b"a"]) for _ in range(200))

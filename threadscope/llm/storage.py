@@ -1,6 +1,6 @@
-"""Files in shared storage that tasks write and read themselves, outside Spark's own formats.
+"""Tables and files in shared storage.
 
-A task writes each file under a new random name and reports the name when
+Files outside Spark's own formats are written and read by tasks. A task writes each file under a new random name and reports the name when
 the file is complete. The reported rows are checkpointed, and only files
 named there are ever read, so retried or lost tasks leave nothing behind
 that counts.
@@ -11,6 +11,9 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from threadscope.session import workspace
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -25,3 +28,10 @@ def new_file(folder: str, suffix: str) -> str:
     system, inside = file_system(folder)
     system.create_dir(inside, recursive=True)
     return f"{folder}/{uuid.uuid4().hex}{suffix}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to the shared folder and read back: a checkpoint that is compressed column by column."""
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

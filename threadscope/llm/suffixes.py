@@ -10,10 +10,12 @@ unique. Repeats are narrowed down first, without losing any:
 1. Each start of a LENGTH-byte string has an anchor: the place of the
    smallest hash of a short gram inside it. Equal strings have equal
    anchors, so a text falls into ranges of starts with one anchor each.
-2. Ranges meet by anchor. A range whose whole context was seen before is a
-   repeat. Where contexts differ around one anchor, as at the edges of
-   copied passages, the first range of each context goes on to be sorted.
-3. The suffixes of those contexts are sorted. Prefix polynomial hashes and
+2. Anchors alone are shuffled, to find those that occur more than once.
+   Only ranges around such anchors go on, with their bytes (the context).
+3. Ranges meet by anchor. A range whose whole context, byte for byte, was
+   seen before is a repeat. Where contexts differ around one anchor, as at
+   the edges of copied passages, the first range of each goes on to be sorted.
+4. The suffixes of those contexts are sorted. Prefix polynomial hashes and
    binary search find how far two suffixes agree, so ties are skipped in
    logarithmic time; each merge pass orders them by the next differing
    bytes. Neighbours agreeing over LENGTH bytes are compared byte by byte,
@@ -30,20 +32,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadscope.llm.storage import stored
 from threadscope.llm.texts import (
     PRIME, buffer_of, mix, powers, prefix_sums, prime_powers, prime_sums, runs, span_hashes,
 )
-from threadscope.session import checkpoint
 
 LENGTH = 100
 GRAM = 24
 #: Contexts of one anchor sorted together at most, and contexts in one sort at least.
 BLOCK = 20_000
 _PLACE_BITS = np.uint64(28)
+#: Longer texts are anchored piece by piece, as places must fit in _PLACE_BITS.
+PIECE = 1 << 27
 
 
 def _sliding_least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -56,10 +61,21 @@ def _sliding_least(keys: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_ranges(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(text, first start, last start, anchor hash, context hash) of all ranges; places count from each text."""
+    """(text, first start, last start, anchor hash) of all ranges; places count from each text."""
+    if len(data) > PIECE:  # one text, as runs of several are much shorter
+        parts = []
+        for at in range(0, len(data) - length + 1, PIECE):
+            piece = data[at:at + PIECE + length - 1]
+            text, low, high, anchor = _anchored(piece, np.array([0, len(piece)]), length)
+            parts.append((text, low + at, high + at, anchor))
+        return tuple(np.concatenate(x) for x in zip(*parts))
+    return _anchored(data, offsets, length)
+
+
+def _anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     starts_in = np.maximum(np.diff(offsets) - length + 1, 0)
     if not starts_in.any():
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 4
     sums = prefix_sums(data)
     at = np.arange(len(data) - GRAM + 1)
     keys = mix((sums[GRAM:] - sums[:-GRAM]) * powers(len(data) + 1)[1][at])
@@ -72,10 +88,9 @@ def anchored_ranges(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     low, high = start[first], start[np.append(first[1:], len(start)) - 1]
-    place, sums = anchor[first], prime_sums(data)
+    place = anchor[first]
     return (text[first], low - offsets[text[first]], high - offsets[text[first]],
-            span_hashes(data, place, place + GRAM, sums).view(np.int64),
-            span_hashes(data, low, high + length, sums).view(np.int64))
+            mix(keys[place]).view(np.int64))
 
 
 def _words_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -149,47 +164,90 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
     return order, repeats
 
 
-def _ranges(docs: DataFrame, length: int) -> DataFrame:
+def _compressed(docs: DataFrame) -> DataFrame:
+    """(id, text) with each text as compressed bytes: whole texts are most of what the joins move."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = zstandard.ZstdCompressor()
+        for batch in batches:
+            data, offsets = buffer_of(batch.column(1))
+            view, bounds = memoryview(data), offsets.tolist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([coder.compress(view[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())], ["id", "text"])
+
+    return docs.select("id", "text").mapInArrow(run, "id long, text binary")
+
+
+def _plain(column: pa.Array) -> pa.Array:
+    """The texts of a column of `_compressed` rows, as bytes."""
+    coder = zstandard.ZstdDecompressor()
+    return pa.array([coder.decompress(x) for x in column.to_pylist()], pa.large_binary())
+
+
+def _own_keys(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Keys that spread ranges over tasks, so that common text crowds none."""
+    return mix(mix(ids.astype(np.uint64)) + places.astype(np.uint64)).view(np.int64)
+
+
+def _anchors(docs: DataFrame, length: int) -> DataFrame:
+    """(key, id, anchor): a row per range, keyed by its anchor.
+
+    An anchor met more than once within a task's run of texts is repeated
+    for certain. It is then named in `anchor`, and all but its first row take keys of their own.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             data, offsets = buffer_of(batch.column(1))
             for first, last in runs(offsets):
-                text, low, high, anchor, context = anchored_ranges(
+                text, low, _, anchor = anchored_ranges(
                     data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], length)
-                doc_id = ids[first + text]
-                # Of equal contexts met here only the earliest can be the first of all. The others are
-                # repeats already and take keys of their own, so that common text crowds no task.
-                order = np.lexsort((low, doc_id, context, anchor))
-                known = np.zeros(len(order), bool)
-                known[order[1:]] = ((anchor[order[1:]] == anchor[order[:-1]])
-                                    & (context[order[1:]] == context[order[:-1]]))
-                alone = mix(mix(doc_id.astype(np.uint64)) + low.astype(np.uint64)).view(np.int64)
-                anchor = np.where(known, alone, anchor)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc_id, low, high, anchor, context, known)],
-                                                 ["id", "low", "high", "anchor", "context", "known"])
+                order = np.argsort(anchor, kind="stable")
+                doc_id, low, anchor = ids[first + text][order], low[order], anchor[order]
+                later = np.zeros(len(order), bool)
+                later[1:] = anchor[1:] == anchor[:-1]
+                again = later.copy()
+                again[:-1] |= later[1:]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.where(later, _own_keys(doc_id, low), anchor)), pa.array(doc_id), pa.array(anchor, mask=~again)],
+                    ["key", "id", "anchor"])
 
-    return docs.mapInArrow(run, "id long, low long, high long, anchor long, context long, known boolean")
+    return docs.mapInArrow(run, "key long, id long, anchor long")
 
 
-def _cut_contexts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The bytes of each wanted range's context."""
-    per_text = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "high", "anchor", "block", "blocks")).alias("ranges"))
+def _contexts(docs: DataFrame, length: int) -> DataFrame:
+    """(anchor, id, low, high, bytes) of the ranges in compressed (id, text, anchors) rows around one of the row's anchors.
 
+    Of equal contexts met in one run only the earliest can be the first of
+    all. The others are repeats already: they come without bytes, under keys of their own.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                out = []
-                for doc_id, text, ranges in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
-                    data = text.encode()
-                    out += [{"anchor": r["anchor"], "block": r["block"], "split": r["blocks"] > 1, "id": doc_id,
-                             "low": r["low"], "bytes": data[r["low"]:r["high"] + length]} for r in ranges]
-                yield pa.RecordBatch.from_pylist(out, pa.schema([
-                    ("anchor", pa.int64()), ("block", pa.int64()), ("split", pa.bool_()), ("id", pa.int64()),
-                    ("low", pa.int64()), ("bytes", pa.binary())]))
+            ids, wanted = batch.column(0).to_numpy(), batch.column(2)
+            data, offsets = buffer_of(_plain(batch.column(1)))
+            listed = wanted.offsets.to_numpy()
+            anchors = wanted.values.to_numpy().view(np.uint64)
+            for first, last in runs(offsets):
+                part = data[offsets[first]:offsets[last]]
+                text, low, high, anchor = anchored_ranges(part, offsets[first:last + 1] - offsets[first], length)
+                mine = anchors[listed[first]:listed[last]] + mix(
+                    np.repeat(np.arange(last - first), np.diff(listed[first:last + 1])).astype(np.uint64))
+                found = np.isin(anchor.view(np.uint64) + mix(text.astype(np.uint64)), mine)
+                text, low, high, anchor = (x[found] for x in (text, low, high, anchor))
+                doc_id, base = ids[first + text], offsets[first + text] - offsets[first]
+                context = span_hashes(part, base + low, base + high + length)
+                order = np.lexsort((low, doc_id, context, anchor))
+                anchor, context, doc_id, low, high, base = (x[order] for x in (anchor, context, doc_id, low, high, base))
+                raw = part.tobytes()
+                texts = [raw[a:b] for a, b in zip((base + low).tolist(), (base + high + length).tolist())]
+                known = np.zeros(len(order), bool)
+                known[1:] = (anchor[1:] == anchor[:-1]) & (context[1:] == context[:-1])
+                for i in np.flatnonzero(known).tolist():
+                    known[i] = texts[i] == texts[i - 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.where(known, _own_keys(doc_id, low), anchor)), pa.array(doc_id), pa.array(low), pa.array(high),
+                     pa.array(texts, pa.binary(), mask=known)], ["anchor", "id", "low", "high", "bytes"])
 
-    return docs.join(per_text, "id").select("id", "text", "ranges").mapInArrow(
-        run, "anchor long, block long, split boolean, id long, low long, bytes binary")
+    return docs.mapInArrow(run, "anchor long, id long, low long, high long, bytes binary")
 
 
 _SORTED = T.StructType([T.StructField("id", T.LongType()), T.StructField("start", T.LongType()),
@@ -229,18 +287,27 @@ def _sort_contexts(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, start, end): byte runs of (id, text) rows covered by strings that also start earlier."""
+    repeated = (_anchors(docs, length).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key")))
+                .where((F.col("n") > 1) | F.col("anchor").isNotNull())
+                .groupBy("id").agg(F.collect_set(F.coalesce("anchor", "key")).alias("anchors")))
     # One shuffle: an anchor's ranges are ordered by context and place as they arrive.
-    anchor = Window.partitionBy("anchor", "known")
-    context = Window.partitionBy("anchor", "known", "context").orderBy("id", "low")
-    ranges = (_ranges(docs, length)
-              .withColumns({"nth": F.row_number().over(context) + F.col("known").cast("int"), "least": F.min("context").over(anchor),
-                            "most": F.max("context").over(anchor), "n": F.count(F.lit(1)).over(anchor)})
+    anchor = Window.partitionBy("anchor")
+    context = Window.partitionBy("anchor", "bytes").orderBy("id", "low")
+    ranges = (_contexts(_compressed(docs).join(repeated, "id").select("id", "text", "anchors"), length)
+              .withColumns({"nth": F.when(F.col("bytes").isNull(), 2).otherwise(F.row_number().over(context)),
+                            "least": F.min("bytes").over(anchor), "most": F.max("bytes").over(anchor),
+                            "n": F.count(F.lit(1)).over(anchor)})
               .where((F.col("nth") > 1) | (F.col("least") < F.col("most"))))
-    ranges = checkpoint(ranges.select("id", "low", "high", "anchor", "nth", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    seen = ranges.where("nth > 1").select("id", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
+    first = F.col("nth") == 1
+    ranges = stored(ranges.select("id", "low", "high", first.alias("first"), F.when(first, F.col("anchor")).alias("anchor"),
+                                  F.when(first, F.col("bytes")).alias("bytes"), F.ceil(F.col("n") / BLOCK).alias("blocks")),
+                    "repeated_ranges")
+    seen = ranges.where("not first").select("id", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
 
-    mixed = ranges.where("nth = 1").withColumn("block", F.pmod(F.xxhash64("id", "low"), F.col("blocks")))
-    dealt = (_cut_contexts(docs, mixed, length).repartition("anchor", "block").sortWithinPartitions("anchor", "block"))
+    dealt = (ranges.where("first")
+             .select("anchor", F.pmod(F.xxhash64("id", "low"), F.col("blocks")).alias("block"),
+                     (F.col("blocks") > 1).alias("split"), "id", "low", "bytes")
+             .repartition("anchor", "block").sortWithinPartitions("anchor", "block"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -259,7 +326,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if size:
             yield from _sort_contexts(pa.Table.from_batches(held), length)
 
-    sorted_runs = checkpoint(dealt.mapInArrow(run, _SORTED))
+    sorted_runs = stored(dealt.mapInArrow(run, _SORTED), "repeated_runs")
     later = Window.partitionBy("string").orderBy("id", "start")
     across = (sorted_runs.where(F.col("string").isNotNull())
               .withColumn("nth", F.row_number().over(later)).where("nth > 1"))
@@ -283,8 +350,9 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             for at in range(0, len(batch), 256):
                 out = []
-                for doc_id, text, found in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
-                    data, spans, kept, done = text.encode(), [], [], 0
+                part = batch.slice(at, 256)
+                for doc_id, data, found in zip(*(c.to_pylist() for c in (part.column(0), _plain(part.column(1)), part.column(2)))):
+                    spans, kept, done = [], [], 0
                     for start, end in sorted((r["start"], r["end"]) for r in found or ()):
                         if spans and start <= spans[-1][1]:
                             spans[-1][1] = max(spans[-1][1], end)
@@ -300,6 +368,6 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     ("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())]))
 
-    return (texts.join(runs_of, "id", "left").select("id", "text", "runs")
+    return (_compressed(texts).join(runs_of, "id", "left").select("id", "text", "runs")
             .mapInArrow(cut, "id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary")
             .withColumnRenamed("id", id_col))
