@@ -51,8 +51,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     text, one stays. The rank limit also runs before the shuffle, so each
     task passes on one row per text however large the group.
     """
-    text = normalised(F.col(text_col))
-    w = Window.partitionBy("_hash", "_text").orderBy(F.col(id_col).asc_nulls_last())
-    return (docs.withColumn("_text", text).withColumn("_hash", F.unhex(F.md5("_text")))
-            .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .drop("_text", "_hash", "_rank"))
+    # The document travels as one column, so none of its own can clash with the ones added here.
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"))
+    w = Window.partitionBy("hash", "text").orderBy(F.col("id").asc_nulls_last())
+    return (keyed.withColumn("hash", F.unhex(F.md5("text"))).withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") == 1).select("doc.*"))

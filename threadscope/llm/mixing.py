@@ -25,6 +25,8 @@ from threadscope.operators.affinity import dense_index
 from threadscope.session import checkpoint
 
 CELLS = 4096
+#: Columns that the plan adds to the documents.
+ADDED = ("size", "source_size", "target", "copies")
 
 
 def word_count(text: Column) -> Column:
@@ -32,6 +34,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def plainness(text: Column) -> Column:
+    """An appeal from 0 to 1 that falls with the share of symbols, so that a mix prefers prose to markup and tables."""
+    text = F.coalesce(text, F.lit(""))
+    symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>{}[]=_~^", ""))
+    return 1 / (1 + 20 * symbols / F.greatest(F.length(text), F.lit(1)))
+
+
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float = 1.0,
                    max_copies: int = 3) -> DataFrame:
     """Adds `target` to a table of (source, source_size).
@@ -70,30 +79,36 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, max_
     order. Rows repeating an id share their random number. Existing
     columns with the added names are replaced.
     """
-    added = ("size", "source_size", "target", "copies")
-    docs = docs.drop(*added)
+    plan = _planned(docs, weights, share, max_copies, id_col, text_col, source_col, appeal, seed)
+    kept = [F.col("_doc")[c].alias(c) for c in docs.columns if c not in ADDED]
+    return plan.select(*kept, *ADDED)
+
+
+def _planned(docs: DataFrame, weights: Sequence[float], share: float = 1.0, max_copies: int = 3, id_col: str = "doc_id",
+             text_col: str = "text", source_col: str = "source", appeal: Column | None = None, seed: int = 0) -> DataFrame:
+    """`plan_mix` with the documents as one column `_doc`, so that none of their own can clash."""
     appeal = F.lit(1.0) if appeal is None else appeal.cast("double")
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit(""))
-    sized = docs.withColumns({"size": word_count(F.col(text_col)), "_key": key, "_appeal": appeal})
-    narrow = checkpoint(sized.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
-                                     "_key", "size", "_appeal"))
+    sized = docs.select(F.struct("*").alias("_doc"), F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
+                        key.alias("_key"), word_count(F.col(text_col)).alias("size"), appeal.alias("_appeal"))
+    narrow = checkpoint(sized.drop("_doc"))
     sums = narrow.groupBy("_key").agg(
         F.first("source").alias("source"), F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"),
         F.sum(F.col("size") * F.col("_appeal")).alias("_pull"))
     sources = checkpoint(source_targets(sums, weights, share, max_copies).drop("source"))
 
-    def ranked(rows: DataFrame, row_id: Column, table: DataFrame) -> DataFrame:
+    def ranked(rows: DataFrame, table: DataFrame) -> DataFrame:
         """Joins the sources; adds certain copies and the Pareto rank, as r = q / (1 + q) in [0, 1]."""
         joined = join_groups(rows, table, "_key", "_rows")
         expected = F.when(F.col("_pull") > 0, F.col("target") * F.col("_appeal") / F.col("_pull")).otherwise(0.0)
-        luck = (F.pmod(F.xxhash64(row_id, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        luck = (F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
         joined = joined.withColumn("_whole", F.least(F.floor(expected), F.lit(max_copies)).cast("int"))
         chance = F.least(expected - F.col("_whole"), F.lit(1.0))
         odds = luck * (1 - chance)
         rank = odds / (odds + chance * (1 - luck))
         return joined.withColumn("_rank", F.when((chance > 0) & (F.col("_whole") < max_copies), rank))
 
-    drawn = ranked(narrow, F.col("_id"), sources).withColumn(
+    drawn = ranked(narrow, sources).withColumn(
         "_cell", F.least(F.floor(F.col("_rank") * CELLS), F.lit(CELLS - 1)).cast("int"))
     certain = F.sum(F.col("_whole") * F.col("size"))
     cells = checkpoint(drawn.groupBy("_key", "_cell").agg(certain.alias("_certain"), F.sum("size").alias("_words")))
@@ -118,11 +133,11 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, max_
     # A source without an edge takes every ranked document.
     table = checkpoint(sources.join(limits, "_key", "left").fillna(2.0, ["_limit"]))
     extra = F.coalesce((F.col("_rank") <= F.col("_limit")).cast("int"), F.lit(0))
-    chosen = ranked(sized, F.col(id_col), table).withColumn("copies", F.col("_whole") + extra)
-    return chosen.select(*docs.columns, *added)
+    chosen = ranked(sized.drop("source"), table).withColumn("copies", F.col("_whole") + extra)
+    return chosen.select("_doc", *ADDED)
 
 
 def mix(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:
     """The mixed corpus: each document's row as many times as it has copies, columns unchanged."""
-    planned = plan_mix(docs, weights, **options).where(F.col("copies") > 0)
-    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    planned = _planned(docs, weights, **options).where(F.col("copies") > 0)
+    return planned.select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_doc.*")

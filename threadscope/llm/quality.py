@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadscope.llm.texts import Words, buffer_of, mix, per_text, runs, span_hashes
@@ -212,7 +213,7 @@ def base_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     return out
 
 
-def _judge(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
+def _judge(batch: pa.RecordBatch, text_col: str, result: str) -> Iterator[pa.RecordBatch]:
     column = batch.column(batch.schema.get_field_index(text_col))
     data, offsets = buffer_of(column)
     for first, last in runs(offsets):
@@ -228,21 +229,36 @@ def _judge(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
         rows = batch.slice(first, last - first)
         yield pa.RecordBatch.from_arrays(
             [*rows.columns, pa.StructArray.from_arrays([pa.array(c) for c in columns], RESULT.names)],
-            [*rows.schema.names, "quality"])
+            [*rows.schema.names, result])
 
 
-def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents plus a struct `quality` of measures, verdict and cleaned text (see RESULT).
+def judge(docs: DataFrame, text_col: str = "text", result: str = "quality") -> DataFrame:
+    """The documents plus a struct `result` of measures, verdict and cleaned text (see RESULT).
 
     Every row is judged on its whole text. Null or empty texts have no
     words and fail the base rules. Other columns pass through unchanged,
-    except one named `quality`, which is replaced.
+    except one named `result`, which is replaced.
     """
-    docs = docs.drop("quality")
-    schema = T.StructType([*docs.schema.fields, T.StructField("quality", RESULT)])
+    docs = docs.drop(result)
+    schema = T.StructType([*docs.schema.fields, T.StructField(result, RESULT)])
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _judge(batch, text_col)
+            yield from _judge(batch, text_col, result)
 
     return docs.mapInArrow(judged, schema)
+
+
+def keep_good(docs: DataFrame, text_col: str = "text", chars_col: str | None = None) -> DataFrame:
+    """The documents that pass, without the text that failed; all other columns unchanged.
+
+    `chars_col` names a column holding the text's length, which is lowered by what was cut.
+    """
+    result = "quality"
+    while result in docs.columns:
+        result += "_"
+    judged = judge(docs, text_col, result).where(F.col(result)["kept"])
+    changed = {text_col: F.col(result)["clean_text"]}
+    if chars_col:
+        changed[chars_col] = (F.col(chars_col) - F.col(result)["removed_chars"]).cast(docs.schema[chars_col].dataType)
+    return judged.withColumns(changed).select(*docs.columns)

@@ -23,8 +23,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often the mix of sources takes each document, with sources weighing 1, 2, 3 in turn."""
-    plan = mixing.plan_mix(read_table(spark, sf_dir, "documents"), weights=(1, 2, 3), share=1.0, max_copies=3)
+    """How often the mix of sources takes each document, with sources weighing 1, 2, 3 in turn and prose preferred."""
+    plan = mixing.plan_mix(read_table(spark, sf_dir, "documents"), weights=(1, 2, 3), share=1.0, max_copies=3,
+                           appeal=mixing.plainness(F.col("text")))
     return plan.select("doc_id", "size", "source_size", "target",
                        (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
