@@ -18,9 +18,7 @@ from threadscope.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that failed them."""
-    judged = quality.judge(docs).where("quality.kept")
-    return judged.withColumns({"text": F.col("quality.clean_text"), "n_chars": (
-        F.col("n_chars") - F.col("quality.removed_chars")).cast(docs.schema["n_chars"].dataType)}).select(*docs.columns)
+    return quality.keep_good(docs, chars_col="n_chars")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +33,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources near their target weights."""
-    return mixing.mix(docs, weights=(1, 2, 3))
+    return mixing.mix(docs, weights=(1, 2, 3), appeal=mixing.plainness(F.col("text")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
