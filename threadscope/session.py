@@ -59,7 +59,7 @@ def store_and_test(df: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
     A table read back has its true size.
     """
     seen, path = Observation(), workspace(df.sparkSession, "round")
-    df.observe(seen, F.bool_or(condition).alias("any")).write.parquet(path)
+    df.observe(seen, F.bool_or(condition).alias("any")).write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), bool(seen.get["any"])
 
 
