@@ -33,5 +33,5 @@ def new_file(folder: str, suffix: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written to the shared folder and read back: a checkpoint that is compressed column by column."""
     path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
