@@ -211,8 +211,8 @@ def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, percent:
         ids, labels, cells, sizes = (block.column(c).to_numpy() for c in ("id", "label", "_cell", "n_shingles"))
         maps, found = _bitmaps(block.column("sketches")), []
         bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        for at in range(0, len(ids), 128):
-            s = slice(at, at + 128)
+        for at in range(0, len(ids), 32):  # sketches are gathered per pair, so few rows at a time
+            s = slice(at, at + 32)
             apart = (ids[s, None] < ids[None]) & (labels[s, None] != labels[None])
             if i != j:  # pairs within a cell meet in the cell's own block
                 apart &= cells[s, None] != cells[None]

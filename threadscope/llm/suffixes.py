@@ -47,6 +47,8 @@ GRAM = 24
 #: Contexts of one anchor sorted together at most, and contexts in one sort at least.
 BLOCK = 20_000
 _PLACE_BITS = np.uint64(28)
+#: Text searched at once, where repeats are settled before anything is shuffled.
+RUN = 1 << 21
 #: Longer texts are anchored piece by piece, as places must fit in _PLACE_BITS.
 PIECE = 1 << 27
 
@@ -198,7 +200,7 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             data, offsets = buffer_of(batch.column(1))
-            for first, last in runs(offsets):
+            for first, last in runs(offsets, RUN):
                 text, low, _, anchor = anchored_ranges(
                     data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], length)
                 order = np.argsort(anchor, kind="stable")
@@ -226,7 +228,7 @@ def _contexts(docs: DataFrame, length: int) -> DataFrame:
             data, offsets = buffer_of(_plain(batch.column(1)))
             listed = wanted.offsets.to_numpy()
             anchors = wanted.values.to_numpy().view(np.uint64)
-            for first, last in runs(offsets):
+            for first, last in runs(offsets, RUN):
                 part = data[offsets[first]:offsets[last]]
                 text, low, high, anchor = anchored_ranges(part, offsets[first:last + 1] - offsets[first], length)
                 mine = anchors[listed[first]:listed[last]] + mix(

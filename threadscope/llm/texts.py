@@ -21,7 +21,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15 | 1
-RUN_BYTES = 1 << 21
+#: Text scanned at once; numpy needs some 50 times as much for its columns.
+RUN_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
