@@ -55,10 +55,10 @@ class ChunkEncoder:
             return
         # A space stands for the marker; the library puts one before every text that isn't empty.
         empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-        spaced = pc.binary_join_element_wise(empty, pc.replace_substring(texts, MARK, " "), space)
-        data, offsets = buffer_of(pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, spaced))
-        for first, last in runs(offsets):
-            part, cuts = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+        for first, last in runs(buffer_of(texts)[1]):  # copies are made of a run at a time, not of the batch
+            run = texts[first:last]
+            spaced = pc.binary_join_element_wise(empty, pc.replace_substring(run, MARK, " "), space)
+            part, cuts = buffer_of(pc.if_else(pc.equal(pc.binary_length(run), 0), run, spaced))
             before = np.concatenate([[10], part[:-1]])[:len(part)]
             starts = (part == 10) | (part == 32) & (before != 32) | (part != 32) & (before == 10)
             starts[cuts[cuts < len(part)]] = True
