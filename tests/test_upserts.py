@@ -57,6 +57,28 @@ def test_monthly_dumps_quarantine_every_bad_line_once(spark, scratch_dir):
     assert _rows(kept) == _rows(dumps.quarantine_lines(lines))
 
 
+def test_a_failing_dump_costs_no_other_dump(spark, scratch_dir, monkeypatch):
+    lines, state = tables.dump_lines(spark, data_dir("odd")), os.path.join(scratch_dir, "f")
+    names = sorted(r[0] for r in lines.select("dump").distinct().collect())[:6]
+    lines = lines.where(F.col("dump").isin(names))
+    add = versioned._add
+
+    def failing(rows, state, number, snapshot, labels=(), beside=None):
+        if names[2] in labels:
+            raise RuntimeError("made up: storage went away")
+        add(rows, state, number, snapshot, labels, beside)
+
+    monkeypatch.setattr(versioned, "_add", failing)
+    with pytest.raises(RuntimeError, match="storage went away"):
+        jobs.monthly_dump_upsert(lines, state)
+    kept = versioned.commits(spark, state)
+    assert sorted(row["labels"] for row in kept) == [[n] for n in names if n != names[2]]
+    monkeypatch.undo()
+    resumed = _rows(jobs.monthly_dump_upsert(lines, state))
+    assert versioned.commits(spark, state)[-1]["labels"] == [names[2]]
+    assert resumed == _rows(jobs.monthly_dump_upsert(lines, os.path.join(scratch_dir, "g"), dumps_per_commit=6))
+
+
 def test_snapshots_and_unreadable_logs(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 3)
     state = os.path.join(scratch_dir, "d")

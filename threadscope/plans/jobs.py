@@ -8,7 +8,7 @@ folder it is given.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,12 +176,12 @@ def _latest_posts(rows: DataFrame) -> DataFrame:
             .select("name", *[F.col(f"_v.{c}").alias(c) for c in MONTHLY_COLUMNS if c != "name"]))
 
 
-def monthly_dump_upsert(lines: DataFrame, state: str, dumps_per_commit: int = 12) -> DataFrame:
+def monthly_dump_upsert(lines: DataFrame, state: str, dumps_per_commit: int = 1) -> DataFrame:
     """Apply monthly dumps, oldest first, as upserts by post name into a current posts table.
 
-    Every `dumps_per_commit` dumps are committed together with their bad
-    lines, so a job stopped at any point goes on after the last commit and
-    skips dumps already applied. The result does not depend on dump order
+    Each dump is committed by itself, with its bad lines, so a job stopped
+    at any point keeps every finished dump and skips it when run again.
+    `dumps_per_commit` joins more of them in one commit. The result does not depend on dump order
     or repeats, because each name keeps its greatest (retrieved_on, line_no).
     """
     spark = lines.sparkSession
@@ -189,11 +189,14 @@ def monthly_dump_upsert(lines: DataFrame, state: str, dumps_per_commit: int = 12
     done = {dump for row in versioned.commits(spark, state) for dump in row["labels"]}
     pending = sorted((r["dump"] for r in lines.select("dump").distinct().collect() if r["dump"] not in done),
                      key=lambda dump: (dump[-7:], dump))
-    for i in range(0, len(pending), dumps_per_commit):
-        group = pending[i:i + dumps_per_commit]
-        batch = lines.where(F.col("dump").isin(group))
+
+    def read(group: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+        batch = lines.where(F.col("dump").isin(list(group)))
         posts = dumps.parse_dump_lines(batch).where(F.col("name").isNotNull()).select(*MONTHLY_COLUMNS)
-        versioned.commit(posts, state, _latest_posts, group, {"quarantine": dumps.quarantine_lines(batch)})
+        return posts, {"quarantine": dumps.quarantine_lines(batch)}
+
+    groups = [pending[i:i + dumps_per_commit] for i in range(0, len(pending), dumps_per_commit)]
+    versioned.commit_each(spark, groups, read, state, _latest_posts)
     current = versioned.current(spark, state, _latest_posts)
     if current is None:
         return spark.createDataFrame([], dumps.parse_dump_lines(lines).select(*MONTHLY_COLUMNS).schema)
