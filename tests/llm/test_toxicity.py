@@ -66,3 +66,14 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels, usable=F.lit(True))
     assert not toxicity.score(docs, model).first().flagged
+
+
+def test_every_labelled_text_is_learnt_from(spark):
+    # Made-up texts: half are toxic, by one invented word in the 4000 whose hashes come first and another in the rest.
+    ranks = spark.range(12_000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic").selectExpr(
+        "*", "row_number() over (partition by toxic order by xxhash64(doc_id), doc_id) as place")
+    table = ranks.selectExpr("doc_id", "toxic", "'aa' as lang", """concat('word', doc_id % 97, ' more', doc_id % 89, ' ',
+        case when toxic = 0 then 'fine' when place <= 4000 then 'zurkan' else 'grobli' end) as text""")
+    model = toxicity.train(table.drop("toxic"), table.select("doc_id", "toxic"), usable=F.lit(True))
+    first, later, clean = model.scores(next(toxicity.tokens_of(pa.array(["word5 zurkan", "word5 grobli", "word5 fine"]))))
+    assert first > 0.5 and later > 0.5 and clean < 0.5
