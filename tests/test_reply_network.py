@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadscope.operators import foresight, influence, onset, recommender
-from threadscope.operators.joins import join_spread
+from threadscope.operators.joins import join_spread, numbered_links
 
 
 def standing(weights: np.ndarray) -> np.ndarray:
@@ -86,3 +86,11 @@ def test_hit_rate_with_nothing_to_foresee(spark, cutoff):
                                   "name string, author string, community string, created_utc long")
     assert sorted(tuple(r) for r in foresight.hit_rate(posts, cutoff).collect()) == [
         ("model", 0, 0, 0, None), ("popular", 0, 0, 0, None)]
+
+
+def test_numbered_links_keep_an_ordinary_author_in_one_seat(spark):
+    rows = [("a", f"b{i}", i) for i in range(50)] + [("b1", "a", 7)]
+    links, authors = numbered_links(spark.createDataFrame(rows, "author string, target string, replies long"))
+    names = {r["id"]: r["author"] for r in authors.collect()}
+    got = [(names[r["source"]], names[r["told"]], r["replies"], r["seat"]) for r in links.collect()]
+    assert len(names) == 51 and sorted(got) == sorted((*row, 0) for row in rows)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.columns import COMMENT_PREFIX, SUBMISSION_PREFIX
 from threadscope.operators.activity import latest_versions
-from threadscope.operators.joins import join_spread, seat
+from threadscope.operators.joins import at_seats, join_spread, numbered_links
 from threadscope.session import checkpoint
 
 DAMPING = 0.85
@@ -52,25 +52,22 @@ def author_influence(links: DataFrame, damping: float = DAMPING, tolerance: floa
     geometric series once that is off by at most `tolerance` of the total.
     An author's links are spread over tasks, so one with very many is no hot key.
     """
-    seats = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = checkpoint(links.withColumn("seat", seat("target", seats=seats)).repartition("author", "seat"))
-    sides = (links.select("author", F.col("replies").alias("sent"), F.lit(0).alias("received"), "seat")
-             .unionByName(links.select(F.col("target").alias("author"), F.lit(0).alias("sent"),
-                                       F.col("replies").alias("received"), F.lit(None).cast("int").alias("seat"))))
-    state = checkpoint(sides.groupBy("author").agg(F.sum("received").alias("replies"), F.sum("sent").alias("sent"),
-                                                   F.collect_set("seat").alias("seats"))
-                       .withColumns({"passed": F.lit(1.0), "total": F.lit(1.0)}))
+    links, names = numbered_links(links)
+    sides = (links.select(F.col("source").alias("id"), F.col("replies").alias("sent"), F.lit(0).alias("received"))
+             .unionByName(links.select(F.col("told").alias("id"), F.lit(0).alias("sent"), F.col("replies").alias("received"))))
+    state = checkpoint(sides.groupBy("id").agg(F.sum("received").alias("replies"), F.sum("sent").alias("sent"))
+                       .join(names.select("id", "seats"), "id").withColumns({"passed": F.lit(1.0), "total": F.lit(1.0)}))
     authors = state.count()
     before, ratio, error = float(authors), damping, float(authors)
     while before > 0 and error > tolerance * authors:
-        share = state.where("passed > 0").select("author", F.explode("seats").alias("seat"),
-                                                 (damping * F.col("passed") / F.col("sent")).alias("share"))
-        arriving = (links.join(share, ["author", "seat"]).groupBy(F.col("target").alias("author"))
+        share = at_seats(state.where("passed > 0 and sent > 0")
+                         .select("id", "seats", (damping * F.col("passed") / F.col("sent")).alias("share")))
+        arriving = (links.join(share, ["source", "seat"]).groupBy(F.col("told").alias("id"))
                     .agg(F.sum(F.col("share") * F.col("replies")).alias("arriving")))
         seen, arrived = Observation(), F.coalesce("arriving", F.lit(0.0))
         state = checkpoint(
-            state.join(arriving, "author", "left")
-            .select("author", "replies", "sent", "seats", arrived.alias("passed"), (F.col("total") + arrived).alias("total"),
+            state.join(arriving, "id", "left")
+            .select("id", "replies", "sent", "seats", arrived.alias("passed"), (F.col("total") + arrived).alias("total"),
                     F.abs(arrived - ratio * F.col("passed")).alias("off"))
             .observe(seen, F.sum("passed").alias("passed"), F.sum("off").alias("off")).drop("off"))
         passed, off = seen.get["passed"] or 0.0, seen.get["off"] or 0.0
@@ -78,7 +75,7 @@ def author_influence(links: DataFrame, damping: float = DAMPING, tolerance: floa
         rest, error = ratio / (1 - ratio), off / ((1 - damping) * (1 - ratio))
         before, ratio = passed, min(passed / before, damping)
     if authors == 0:
-        return state.select("author", "replies", F.col("total").alias("influence"))
+        return names.select("author", F.col("links").alias("replies"), F.lit(0.0).alias("influence"))
     whole = state.withColumn("total", F.col("total") + rest * F.col("passed"))
     total = whole.agg(F.sum("total")).first()[0]
-    return whole.select("author", "replies", (F.col("total") / F.lit(total)).alias("influence"))
+    return whole.join(names, "id").select("author", "replies", (F.col("total") / F.lit(total)).alias("influence"))
